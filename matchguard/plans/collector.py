@@ -158,18 +158,24 @@ def plan_collector_run(spark: SparkSession, tables_dir: str, platform: str = "ka
                   .select(F.col("m.id").alias("match_id")).where(F.col("match_id").isNotNull()).distinct())
     pending = candidates.join(_stored_ids(spark, docs, store_path), "match_id", "left_anti")
 
-    parsed = payloads.parse_match_payloads(files).where(F.col("status") == "ok")
-    fetchable = pending.join(parsed.select("match_id").distinct(), "match_id", "left_semi")
+    # Three narrow columns per valid file, kept for the run: the full payloads are parsed
+    # once here and again only for the files that are stored.
+    valid = (payloads.parse_match_payloads(files).where(F.col("status") == "ok")
+             .select("match_id", "file_id", "arrived_at").persist())
+    fetchable = pending.join(valid.select("match_id").distinct(), "match_id", "left_semi")
     chosen = first_n_in_order(fetchable, budget).select("match_id")
     selected = chosen.select(
         "match_id", F.lit(platform).alias("platform"), F.lit(game_mode).alias("game_mode"),
         F.lit(user_type).alias("user_type"))
-    # Each chosen match is stored from its earliest valid arrival.
+    # Each chosen match is stored from its earliest valid arrival; only those (at most
+    # ``budget``) files are parsed again in full.
     first_arrival = Window.partitionBy("match_id").orderBy("arrived_at", "file_id")
+    chosen_files = (valid.join(chosen, "match_id", "left_semi")
+                    .withColumn("_r", F.row_number().over(first_arrival)).where(F.col("_r") == 1)
+                    .select("file_id"))
     documents = (
         payloads.payloads_as_documents(
-            parsed.join(chosen, "match_id", "left_semi")
-            .withColumn("_r", F.row_number().over(first_arrival)).where(F.col("_r") == 1).drop("_r"))
+            payloads.parse_match_payloads(files.join(chosen_files, "file_id", "left_semi")))
         .withColumn("pipeline_settings", F.struct(
             F.lit(platform).alias("platform"), F.lit(game_mode).alias("game_mode"),
             F.lit(user_type).alias("user_type")))

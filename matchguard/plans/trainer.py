@@ -36,6 +36,9 @@ GRID = {
     "min_gain": [0.0, 0.1, 0.3],
 }
 SEARCH_SIZE = 50
+# The grid's minimum split gain is a loss reduction of second-order boosting; MLlib's
+# information gain on pseudo-residuals is about a hundred times smaller for the same cut.
+GAIN_SCALE = 0.01
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +151,7 @@ def gbt_params(setting: dict) -> dict:
     return {"maxIter": int(setting["trees"]), "maxDepth": int(setting["depth"]),
             "stepSize": float(setting["rate"]), "subsamplingRate": float(setting["row_share"]),
             "featureSubsetStrategy": "all" if setting["feature_share"] >= 1.0 else str(setting["feature_share"]),
-            "minInfoGain": float(setting["min_gain"])}
+            "minInfoGain": float(setting["min_gain"]) * GAIN_SCALE}
 
 
 def _fold_auc(rows: DataFrame, setting: dict, fold: int, seed: int) -> float:

@@ -62,3 +62,15 @@ def test_search_ranks_settings(spark, small_dir):
     assert all(0.0 <= r["mean_auc"] <= 1.0 for r in results)
     assert len({tuple(sorted(s.items())) for s in trainer.draw_settings(50)}) == 50
     assert SERVING_FEATURES
+
+
+def test_training_json_round_trip(spark, small_dir):
+    from matchguard.sources.files import read_training_json
+    from matchguard.sources.tables import read_table
+
+    records = read_table(spark, small_dir, "training_records")
+    path = os.path.join(tempfile.mkdtemp(prefix="training-json-"), "records")
+    records.write.json(path)
+    back = read_training_json(spark, [path], multi_line=False)
+    assert back.count() == records.count()
+    assert back.exceptAll(records).count() == 0
