@@ -58,8 +58,8 @@ def round_half_even(c: str | Column, places: int = 2) -> Column:
 
 def exact_mean(c: str | Column) -> Column:
     """Mean of the non-null values, with the sum taken in decimal so it is order-free."""
-    return (F.sum(col(c).cast("decimal(30,12)")).cast("double")
-            / F.count(col(c)).cast("double"))
+    return F.try_divide(F.sum(col(c).cast("decimal(30,12)")).cast("double"),
+                        F.count(col(c)).cast("double"))
 
 
 def reciprocal(c: str | Column) -> Column:

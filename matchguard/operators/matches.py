@@ -24,13 +24,10 @@ def stored_match_ids(docs: DataFrame) -> DataFrame:
     return docs.select(stored_match_id().alias("match_id")).distinct()
 
 
-def participant_stats(included: Column) -> Column:
-    """Stats of the participant items of an ``included`` array, each player once.
-
-    Keeps items whose type is exactly 'participant' with stats and a player id, in item
-    order, and drops a player's later repeats. The work stays inside the row: no shuffle.
-    """
-    stats = F.transform(
+def participant_items(included: Column) -> Column:
+    """Stats of the items of an ``included`` array whose type is exactly 'participant'
+    and that carry stats with a player id, in item order."""
+    return F.transform(
         F.filter(
             included,
             lambda x: (x["type"] == F.lit(PARTICIPANT))
@@ -39,10 +36,19 @@ def participant_stats(included: Column) -> Column:
         ),
         lambda x: x["attributes"]["stats"],
     )
+
+
+def first_per_player(stats: Column) -> Column:
+    """Drops a player's later repeats from a stats array; the work stays inside the row."""
     ids = F.transform(stats, lambda s: s["playerId"])
     return F.filter(stats, lambda s, i: F.array_position(ids, s["playerId"]) == i + 1)
 
 
+def participant_stats(included: Column) -> Column:
+    """Participant stats of an ``included`` array, each player once (first in item order)."""
+    return first_per_player(participant_items(included))
+
+
 def first_documents(docs: DataFrame, payload: Sequence[Column]) -> DataFrame:
     """For each match, the chosen columns of its first stored document.
 
@@ -66,9 +72,10 @@ def match_participants(docs: DataFrame) -> DataFrame:
     firsts = first_documents(
         docs,
         [F.col("data.attributes.gameMode").alias("gameMode"),
-         participant_stats(F.col("included")).alias("parts")],
+         participant_items(F.col("included")).alias("items")],
     )
-    return firsts.select("match_id", "gameMode", F.inline("parts")).select(
+    deduped = firsts.select("match_id", "gameMode", first_per_player(F.col("items")).alias("parts"))
+    return deduped.select("match_id", "gameMode", F.inline("parts")).select(
         "match_id", "gameMode", "playerId",
         *[nan_to_null(f).alias(f) if f in ("damageDealt", "longestKill", "rideDistance", "walkDistance")
           else F.col(f) for f in STAT_FEATURES],

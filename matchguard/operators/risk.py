@@ -126,7 +126,9 @@ def player_feature_means(df: DataFrame, features: Sequence[str], key: str = "pla
     """Long table (key, feature, mean) of each feature's mean over the key's rows.
 
     Aggregates first (one row per key), then unpivots, so the shuffle carries one
-    partial row per key and task rather than one row per feature value.
+    partial row per key and task rather than one row per feature value. The sums are
+    exact, so a mean is the same double however the rows were partitioned, and it can
+    serve as a join key.
     """
-    wide = df.groupBy(key).agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in features])
+    wide = df.groupBy(key).agg(*[exact_mean(F.col(f)).alias(f) for f in features])
     return wide.unpivot(key, list(features), "feature", "mean")

@@ -74,3 +74,12 @@ def test_training_json_round_trip(spark, small_dir):
     back = read_training_json(spark, [path], multi_line=False)
     assert back.count() == records.count()
     assert back.exceptAll(records).count() == 0
+
+
+def test_percentile_profile_ranks_every_present_mean(spark, small_dir):
+    from matchguard.plans import analyzer
+
+    means = analyzer.player_feature_means(spark, small_dir).where("mean IS NOT NULL")
+    ranked = analyzer.percentile_profile(spark, small_dir)
+    assert ranked.count() == means.count()
+    assert ranked.where("percentile < 0 OR percentile > 100").count() == 0
