@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchguard.config import STAT_FEATURES
 from matchguard.functions.columns import nan_to_null
 from matchguard.functions.stats import t_two_sided_udf
+from matchguard.session import spread_partitions
 
 LABEL = "banned"
 
@@ -126,7 +127,7 @@ def feature_correlations(pop: DataFrame, features: Sequence[str] = STAT_FEATURES
     partially aggregated on the map side, in one pass over the data.
     """
     cols = list(features) + [LABEL]
-    clean = _clean(pop, cols)
+    clean = spread_partitions(_clean(pop, cols))
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     entries = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
                         for i, (a, b) in enumerate(pairs)])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from matchguard.config import DEFAULT_SEED, RANK_FEATURES, SERVING_FEATURES
 from matchguard.functions.columns import all_present
 from matchguard.operators import sampling, training
-from matchguard.session import scratch_path
+from matchguard.session import scratch_path, spread_partitions
 from matchguard.sources.tables import read_table
 
 # Settings of the boosted trees the analyzer serves.
@@ -89,13 +89,6 @@ def serving_split(spark: SparkSession, tables_dir: str, features: Sequence[str]
     return sampling.train_test_split(complete, ["row_id"], seed)
 
 
-def spread_for_fit(df: DataFrame) -> DataFrame:
-    """Repartition a fit's input when it has fewer partitions than the cluster has cores,
-    so tree training uses every core; inputs that are already spread are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def fit_serving_model(spark: SparkSession, tables_dir: str, kind: str,
                       seed: int = DEFAULT_SEED) -> tuple[PipelineModel, DataFrame, str]:
     """Fit one serving classifier on the rebalanced training part of the population.
@@ -104,7 +97,7 @@ def fit_serving_model(spark: SparkSession, tables_dir: str, kind: str,
     """
     split = serving_split(spark, tables_dir, seed=seed).persist()
     train = sampling.oversample_minority(split.where(F.col("part") == "train"), ["row_id"], seed=seed)
-    model = classifier_pipeline(kind, SERVING_FEATURES, seed=seed).fit(spread_for_fit(train))
+    model = classifier_pipeline(kind, SERVING_FEATURES, seed=seed).fit(spread_partitions(train))
     path = save_model(model, scratch_path(spark, f"model-{kind}"))
     return model, split.where(F.col("part") == "test"), path
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -40,6 +40,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Repartition a frame that has fewer partitions than the cluster has cores.
+
+    Used before expensive per-row work (row expansion, model fits) so that every core
+    takes part; a frame that is already spread is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables of this session."""
     sc = spark.sparkContext
