@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchguard.config import STAT_FEATURES
 from matchguard.functions.columns import nan_to_null
 from matchguard.functions.stats import t_two_sided_udf
+from matchguard.operators.ranking import exact_quantiles, quantiles_from_histogram
 from matchguard.session import spread_partitions
 
 LABEL = "banned"
@@ -143,34 +144,45 @@ def feature_correlations(pop: DataFrame, features: Sequence[str] = STAT_FEATURES
         "feature_a", "feature_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
 
 
-def _quartiles(values: Column) -> Column:
-    return F.percentile(values, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def feature_distributions(pop: DataFrame, features: Sequence[str] = STAT_FEATURES,
                           bins: int = 10) -> DataFrame:
     """Per class and feature: n, mean, sd, min, quartiles, max and an equal-width
-    histogram of ``bins`` counts (left-closed bins, the last also right-closed)."""
-    long = _long(pop, features, [LABEL])
-    stats = long.groupBy(LABEL, "feature").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"), _quartiles(F.col("value")).alias("_q"), F.max("value").alias("max"),
-    )
-    bounds = stats.select(LABEL, "feature", F.col("min").alias("_lo"), F.col("max").alias("_hi"))
+    histogram of ``bins`` counts (left-closed bins, the last also right-closed).
+
+    The population is scanned once, into a (class, feature, value, count) histogram
+    written as a checkpoint; every statistic is then derived from that histogram, whose
+    size is the number of distinct values rather than the number of rows. Quartiles are
+    exact and located with distributed running counts.
+    """
+    keys = [LABEL, "feature"]
+    hist = (_long(pop, features, [LABEL]).groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
+            .checkpoint(eager=True))
+    moments = hist.groupBy(*keys).agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = hist.join(F.broadcast(moments.select(*keys, "n", "mean")), keys).groupBy(*keys).agg(
+        F.when(F.first("n") > 1, F.sqrt(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2)
+                                       / (F.first("n") - 1))).alias("sd"))
+    quarts = quantiles_from_histogram(hist, keys, "value", QUARTILES)
+    bounds = moments.select(*keys, F.col("min").alias("_lo"), F.col("max").alias("_hi"))
     width = F.col("_hi") - F.col("_lo")
     bucket = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / width * bins), F.lit(bins - 1))).cast("int")
     counts = (
-        long.join(F.broadcast(bounds), [LABEL, "feature"])
-        .groupBy(LABEL, "feature", bucket.alias("bin")).agg(F.count("*").alias("c"))
-        .groupBy(LABEL, "feature").agg(F.map_from_entries(F.collect_list(F.struct("bin", "c"))).alias("_m"))
+        hist.join(F.broadcast(bounds), keys)
+        .groupBy(*keys, bucket.alias("bin")).agg(F.sum("cnt").alias("c"))
+        .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "c"))).alias("_m"))
     )
-    hist = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)),
-                       lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0)).cast("bigint"))
-    return stats.join(counts, [LABEL, "feature"]).select(
-        F.col(LABEL).cast("int").alias(LABEL), "feature", "n", "mean", "sd", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "max", hist.alias("hist"),
+    histogram = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)),
+                            lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0)).cast("bigint"))
+    return moments.join(spread, keys).join(quarts, keys).join(counts, keys).select(
+        F.col(LABEL).cast("int").alias(LABEL), "feature", F.col("n").cast("bigint").alias("n"), "mean", "sd",
+        "min", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"), "max",
+        histogram.alias("hist"),
     )
 
 
@@ -178,18 +190,17 @@ def outlier_filter(pop: DataFrame, columns: Sequence[str] = ("kills", "damageDea
                    factor: float = 1.5, key: str = "row_id") -> DataFrame:
     """Rows whose chosen columns all lie within their class's interquartile fences.
 
-    Opt-in: cheaters are often the outliers. The fences are one row per class and are
+    Opt-in: cheaters are often the outliers. Quartiles are exact (distributed running
+    counts over a value histogram); the fences are one row per class and column and are
     broadcast to the scan.
     """
     columns = list(columns)
     clean = _clean(pop, columns, [key, LABEL])
-    fences = clean.groupBy(LABEL).agg(*[_quartiles(F.col(c)).alias(f"_q_{c}") for c in columns])
-    for c in columns:
-        iqr = F.col(f"_q_{c}")[2] - F.col(f"_q_{c}")[0]
-        fences = fences.withColumns({
-            f"_lo_{c}": F.col(f"_q_{c}")[0] - factor * iqr, f"_hi_{c}": F.col(f"_q_{c}")[2] + factor * iqr,
-        })
-    fences = fences.select(LABEL, *[f"_{s}_{c}" for c in columns for s in ("lo", "hi")])
+    quarts = exact_quantiles(_long(pop, columns, [LABEL]), [LABEL, "feature"], "value", (0.25, 0.75))
+    iqr = F.col("q_1") - F.col("q_0")
+    fences = quarts.groupBy(LABEL).agg(*[
+        F.max(F.when(F.col("feature") == c, F.col(f"q_{i}") + s * factor * iqr)).alias(f"_{n}_{c}")
+        for c in columns for i, s, n in ((0, -1.0, "lo"), (1, 1.0, "hi"))])
     keep = F.lit(True)
     for c in columns:
         keep = keep & F.col(c).isNotNull() & F.col(c).between(F.col(f"_lo_{c}"), F.col(f"_hi_{c}"))

@@ -24,8 +24,13 @@ from matchguard.session import work_root
 
 def running_totals(hist: DataFrame, groups: Sequence[str], value: str,
                    weights: Sequence[str]) -> DataFrame:
-    """For a histogram with one row per (groups, value), adds ``cum_<w>``: the sum of
-    ``w`` over rows of the same group with a value at or below this one.
+    """For a histogram of (groups, value, weights...) rows, adds for each weight ``w``:
+
+    * ``cum_<w>``: the sum of ``w`` over rows of the same group with a value at or below
+      this row's value (ties included), and
+    * ``tie_<w>``: the sum of ``w`` over rows of the same group with exactly this value.
+
+    Several rows may share a value; any other columns are carried through.
     """
     groups, weights = list(groups), list(weights)
     spark = hist.sparkSession
@@ -42,13 +47,17 @@ def running_totals(hist: DataFrame, groups: Sequence[str], value: str,
         *groups, "_slice",
         *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_off_{w}") for w in weights],
     )
-    upto = (Window.partitionBy("_slice", *groups).orderBy(value)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = Window.partitionBy("_slice", *groups).orderBy(value)
+    upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same = ordered.rangeBetween(Window.currentRow, Window.currentRow)
     joined = sliced.join(F.broadcast(offsets), [*groups, "_slice"], "inner")
-    return joined.select(
-        *groups, value, *weights,
-        *[(F.sum(w).over(upto) + F.col(f"_off_{w}")).alias(f"cum_{w}") for w in weights],
-    )
+    out = joined
+    for w in weights:
+        out = out.withColumns({
+            f"cum_{w}": F.sum(w).over(upto) + F.col(f"_off_{w}"),
+            f"tie_{w}": F.sum(w).over(same),
+        })
+    return out.drop("_slice", *[f"_off_{w}" for w in weights])
 
 
 def population_percentile(means: DataFrame, population: DataFrame, features: Sequence[str],
@@ -59,29 +68,70 @@ def population_percentile(means: DataFrame, population: DataFrame, features: Seq
     values: ``50 * (L + R + [R > L]) / n`` (ties averaged, as in a rank-kind percentile
     of score). Features the population lacks are skipped.
 
+    The means enter the histogram as weight-0 probe rows that carry their key, so the
+    (possibly expensive) plan behind ``means`` is evaluated once.
+
     Columns: key, feature, mean, percentile.
     """
     feats = [f for f in features if f in population.columns]
-    pop_long = (
+    pop_hist = (
         population.select(*[nan_to_null(F.col(f).cast("double")).alias(f) for f in feats])
         .unpivot([], feats, "feature", "value")
         .where(F.col("value").isNotNull())
         .groupBy("feature", "value").agg(F.count("*").alias("cnt"))
+        .withColumn(key, F.lit(None).cast("string"))
     )
     probes = (
         means.where(F.col("feature").isin(feats) & F.col("mean").isNotNull())
-        .select("feature", F.col("mean").alias("value")).distinct()
-        .withColumn("cnt", F.lit(0).cast("bigint"))
-    )
-    hist = pop_long.unionByName(probes).groupBy("feature", "value").agg(F.sum("cnt").alias("cnt"))
-    cum = running_totals(hist, ["feature"], "value", ["cnt"])
-    sizes = pop_long.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    ranked = cum.join(F.broadcast(sizes), "feature", "inner").select(
-        "feature", F.col("value").alias("mean"),
-        (F.col("cum_cnt") - F.col("cnt")).alias("below"), F.col("cum_cnt").alias("upto"), "n",
+        .select("feature", F.col("mean").alias("value"), F.lit(0).cast("bigint").alias("cnt"), key)
     )
-    out = means.where(F.col("feature").isin(feats) & F.col("mean").isNotNull()).join(
-        ranked, ["feature", "mean"], "inner")
-    pct = (F.lit(50.0) * (F.col("below") + F.col("upto")
-                          + F.when(F.col("upto") > F.col("below"), 1).otherwise(0)) / F.col("n"))
-    return out.select(key, "feature", "mean", pct.alias("percentile"))
+    cum = running_totals(pop_hist.unionByName(probes), ["feature"], "value", ["cnt"])
+    sizes = pop_hist.groupBy("feature").agg(F.sum("cnt").alias("n"))
+    ranked = cum.where(F.col(key).isNotNull()).join(F.broadcast(sizes), "feature", "inner")
+    below = F.col("cum_cnt") - F.col("tie_cnt")
+    upto = F.col("cum_cnt")
+    pct = F.lit(50.0) * (below + upto + F.when(upto > below, 1).otherwise(0)) / F.col("n")
+    return ranked.select(key, "feature", F.col("value").alias("mean"), pct.alias("percentile"))
+
+
+def quantiles_from_histogram(hist: DataFrame, groups: Sequence[str], value: str,
+                             probs: Sequence[float], count: str = "cnt") -> DataFrame:
+    """Linearly interpolated quantiles per group of a (groups, value, count) histogram.
+
+    With the sorted values v0..v(n-1) and h = p (n - 1), the quantile is
+    v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]). The order statistics are
+    located by running counts, so no group is ever gathered in one task; the ranks wanted
+    form a small table (groups x probs x 2) that is broadcast.
+
+    Columns: groups..., q_<i> for each probability in order.
+    """
+    groups = list(groups)
+    h = hist.select(*groups, value, F.col(count).alias("_cnt"))
+    cum = running_totals(h, groups, value, ["_cnt"])
+    sizes = h.groupBy(*groups).agg(F.sum("_cnt").alias("_n"))
+    wanted = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.floor(pos)
+        wanted.append(F.struct(F.lit(i).alias("_q"), lo.alias("_r"), (pos - lo).alias("_frac"),
+                               F.lit(0).alias("_hi")))
+        wanted.append(F.struct(F.lit(i).alias("_q"), F.least(lo + 1, F.col("_n") - 1).alias("_r"),
+                               (pos - lo).alias("_frac"), F.lit(1).alias("_hi")))
+    targets = sizes.select(*groups, F.inline(F.array(*wanted)))
+    located = cum.join(F.broadcast(targets), groups, "inner").where(
+        (F.col("cum__cnt") - F.col("_cnt") <= F.col("_r")) & (F.col("_r") < F.col("cum__cnt")))
+    per_q = located.groupBy(*groups, "_q").agg(
+        F.max(F.when(F.col("_hi") == 0, F.col(value))).alias("_lo_v"),
+        F.max(F.when(F.col("_hi") == 1, F.col(value))).alias("_hi_v"),
+        F.max("_frac").alias("_frac"))
+    q = F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v"))
+    return per_q.groupBy(*groups).agg(*[F.max(F.when(F.col("_q") == i, q)).alias(f"q_{i}")
+                                        for i in range(len(probs))])
+
+
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
+                    probs: Sequence[float]) -> DataFrame:
+    """``quantiles_from_histogram`` over the non-null values of ``value`` in ``df``."""
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
+            .agg(F.count("*").alias("cnt")))
+    return quantiles_from_histogram(hist, groups, value, probs)
