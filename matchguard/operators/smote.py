@@ -1,14 +1,21 @@
 """SMOTE: synthetic minority rows interpolated between a minority row and one of its
 k nearest minority neighbours (Euclidean distance over the features as given).
 
-Nearest neighbours are found exactly without comparing all pairs. Rows are projected
-on one direction (features weighted by their spread) and cut into slabs of width ``w``
-along it. A row is first compared with the rows of its own and the two adjacent slabs;
-if its k-th nearest candidate is within ``w``, no row outside those slabs can be closer
-(a projection never exceeds the distance), so its neighbours are exact. The few rows
-whose k-th candidate is farther are compared again with every slab within that
-distance, which is again exact. The number of synthetic rows is exact too: parents are
-ranked in a hashed order and the remainder goes to the first ranks.
+Neighbours are found exactly, without comparing all pairs, and without letting copies
+of one row multiply the work:
+
+* Rows with identical features collapse to one *vector* with a multiplicity, so a group
+  of copies (however large) is one point. A row's nearest rows are first its own
+  copies (distance 0), then the rows of the nearest other vectors, each vector counting
+  as many rows as it has copies.
+* Vectors are projected on one direction (features weighted by their spread) and cut
+  into slabs of width ``w``. A vector is compared with the vectors of its own and the
+  two adjacent slabs; if its k nearest rows are all within ``w``, no vector outside
+  those slabs can be closer (a projection never exceeds the distance), so the answer is
+  exact. The few vectors whose k-th nearest row is farther are compared again with every
+  slab within that distance, which is again exact.
+* The number of synthetic rows is exact too: parents are ranked in a hashed order and
+  the remainder goes to the first ranks.
 """
 
 from __future__ import annotations
@@ -30,49 +37,59 @@ def _distance(features: Sequence[str]):
     return F.sqrt(sum(((F.col(f"x_{f}") - F.col(f"y_{f}")) ** 2 for f in features), F.lit(0.0)))
 
 
-def nearest_neighbours(points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int,
-                       slab_target: int = SLAB_TARGET) -> DataFrame:
-    """Exact k nearest other points of every point.
+def nearest_vectors(vectors: DataFrame, features: Sequence[str], k: int,
+                    slab_target: int = SLAB_TARGET) -> DataFrame:
+    """Exact k nearest rows of every vector, as neighbour slots.
 
-    Columns: x_<key>..., rank (0-based), y_<key>..., distance.
+    ``vectors`` has one row per distinct feature vector: ``vid``, the features and ``m``
+    (how many rows share it). A vector's k nearest rows fill slots 0..k-1: first its own
+    other copies, then the copies of other vectors by increasing distance.
+
+    Columns: x_vid, lo, hi (the slots [lo, hi) a neighbour vector fills), y_vid and the
+    neighbour's features as y_<feature>. Own copies are not listed (they fill the slots
+    below ``x_m - 1``).
     """
-    keys, features = list(keys), list(features)
-    spread = points.agg(*[F.stddev_pop(F.col(f).cast("double")).alias(f) for f in features],
-                        F.count("*").alias("_n")).first()
+    features = list(features)
+    spread = vectors.agg(*[F.stddev_pop(F.col(f)).alias(f) for f in features],
+                         F.count("*").alias("_n")).first()
     weights = [float(spread[f] or 0.0) for f in features]
     norm = math.sqrt(sum(w * w for w in weights)) or 1.0
-    proj = sum((F.col(f).cast("double") * (w / norm) for f, w in zip(features, weights)), F.lit(0.0))
-    pts = points.select(*keys, *[F.col(f).cast("double").alias(f) for f in features], proj.alias("_p"))
+    proj = sum((F.col(f) * (w / norm) for f, w in zip(features, weights)), F.lit(0.0))
+    pts = vectors.select("vid", "m", *features, proj.alias("_p"))
     bounds = pts.agg(F.min("_p").alias("lo"), F.max("_p").alias("hi")).first()
     lo, hi, n = float(bounds["lo"]), float(bounds["hi"]), int(spread["_n"])
     width = max((hi - lo) * min(1.0, slab_target * k / max(n, 1)), 1e-9)
     pts = pts.withColumn("_s", F.floor((F.col("_p") - F.lit(lo)) / F.lit(width)).cast("bigint")).persist()
 
-    xs = pts.select(*[F.col(c).alias(f"x_{c}") for c in [*keys, *features, "_p", "_s"]])
-    ys = pts.select(*[F.col(c).alias(f"y_{c}") for c in [*keys, *features, "_s"]])
-    not_self = ~F.struct(*[F.col(f"x_{c}") for c in keys]).eqNullSafe(F.struct(*[F.col(f"y_{c}") for c in keys]))
-    order = Window.partitionBy(*[f"x_{c}" for c in keys]).orderBy("distance", *[f"y_{c}" for c in keys])
-
-    def top_k(pairs: DataFrame) -> DataFrame:
-        return (pairs.where(not_self).withColumn("distance", _distance(features))
-                .withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < k))
-
-    near = xs.withColumn("_probe", F.explode(F.array(F.col("x__s") - 1, F.col("x__s"), F.col("x__s") + 1)))
-    first = top_k(near.join(ys, F.col("_probe") == F.col("y__s"))).persist()
-    summary = first.groupBy(*[f"x_{c}" for c in keys]).agg(
-        F.count("*").alias("_found"), F.max("distance").alias("_kth"))
-    settled = summary.where((F.col("_found") == k) & (F.col("_kth") <= F.lit(width)))
-    exact_first = first.join(settled.select(*[f"x_{c}" for c in keys]), [f"x_{c}" for c in keys], "left_semi")
-
-    unsettled = xs.join(settled.select(*[f"x_{c}" for c in keys]), [f"x_{c}" for c in keys], "left_anti") \
-        .join(summary, [f"x_{c}" for c in keys], "left")
-    radius = F.when(F.col("_found") == k, F.col("_kth")).otherwise(F.lit(hi - lo + width))
-    reach = unsettled.withColumns({
+    xs = pts.select(*[F.col(c).alias(f"x_{c}") for c in ["vid", "m", *features, "_p", "_s"]])
+    ys = pts.select(*[F.col(c).alias(f"y_{c}") for c in ["vid", "m", *features, "_s"]])
+    order = (Window.partitionBy("x_vid").orderBy("distance", "y_vid")
+             .rowsBetween(Window.unboundedPreceding, -1))
+
+    def slots(pairs: DataFrame) -> DataFrame:
+        """Candidates ranked by distance; keeps those that fill some of the k slots."""
+        ranked = (pairs.where(F.col("x_vid") != F.col("y_vid"))
+                  .withColumn("distance", _distance(features))
+                  .withColumn("lo", F.coalesce(F.sum("y_m").over(order), F.lit(0)) + F.col("x_m") - 1))
+        return ranked.where(F.col("lo") < k).withColumn("hi", F.least(F.col("lo") + F.col("y_m"), F.lit(k)))
+
+    # Vectors whose own copies fill all k slots need no search at all.
+    searching = xs.where(F.col("x_m") - 1 < k)
+    near = searching.withColumn("_probe", F.explode(F.array(F.col("x__s") - 1, F.col("x__s"), F.col("x__s") + 1)))
+    first = slots(near.join(ys, F.col("_probe") == F.col("y__s"))).persist()
+    reach = first.groupBy("x_vid").agg(
+        F.max("hi").alias("_filled"), F.max("distance").alias("_kth"))
+    settled = reach.where((F.col("_filled") >= k) & (F.col("_kth") <= F.lit(width))).select("x_vid")
+    exact_first = first.join(settled, "x_vid", "left_semi")
+
+    unsettled = searching.join(settled, "x_vid", "left_anti").join(reach, "x_vid", "left")
+    radius = F.when(F.col("_filled") >= k, F.col("_kth")).otherwise(F.lit(hi - lo + width))
+    wide = unsettled.withColumns({
         "_from": F.floor((F.col("x__p") - radius - F.lit(lo)) / F.lit(width)).cast("bigint"),
         "_to": F.floor((F.col("x__p") + radius - F.lit(lo)) / F.lit(width)).cast("bigint"),
     }).withColumn("_probe", F.explode(F.sequence("_from", "_to")))
-    second = top_k(reach.drop("_found", "_kth", "_from", "_to").join(ys, F.col("_probe") == F.col("y__s")))
-    cols = [*[f"x_{c}" for c in keys], "rank", *[f"y_{c}" for c in keys], *[f"y_{f}" for f in features], "distance"]
+    second = slots(wide.drop("_filled", "_kth", "_from", "_to").join(ys, F.col("_probe") == F.col("y__s")))
+    cols = ["x_vid", "lo", "hi", "y_vid", *[f"y_{f}" for f in features]]
     return exact_first.select(*cols).unionByName(second.select(*cols))
 
 
@@ -85,29 +102,44 @@ def smote(train: DataFrame, features: Sequence[str], keys: Sequence[str] = ("rec
     """
     keys, features = list(keys), list(features)
     n0, n1 = class_counts(train, label)
-    out_cols = [*[F.col(f"x_{c}").alias(f"parent_{c}") for c in keys],
-                *[F.col(f"y_{c}").alias(f"neighbor_{c}") for c in keys]]
     minority = train.where(F.col(label) == 1).select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
     if n1 >= n0 or n1 < 2:
-        empty = minority.where(F.lit(False))
-        return empty.select(*[F.col(c).alias(f"parent_{c}") for c in keys],
-                            *[F.col(c).alias(f"neighbor_{c}") for c in keys],
-                            *features, F.lit(1).cast("int").alias(label))
+        return minority.where(F.lit(False)).select(
+            *[F.col(c).alias(f"parent_{c}") for c in keys], *[F.col(c).alias(f"neighbor_{c}") for c in keys],
+            *features, F.lit(1).cast("int").alias(label))
     k = min(k, n1 - 1)
-    need = n0 - n1
-    base, extra = divmod(need, n1)
-    neighbours = nearest_neighbours(minority, keys, features, k)
-    ranked = hash_rank(minority, keys, seed, "smote-parent")
-    children = F.col("_base") + F.when(F.col("_rank") < F.lit(extra), 1).otherwise(0)
-    parents = ranked.withColumn("_base", F.lit(base)).withColumn("_c", children).where(F.col("_c") > 0)
-    kids = parents.select(*[F.col(c).alias(f"x_{c}") for c in keys],
-                          *[F.col(f).alias(f"x_{f}") for f in features],
-                          F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_j"))
+    base, extra = divmod(n0 - n1, n1)
+
+    key = F.struct(*[F.col(c) for c in keys])
+    vectors = (minority.groupBy(*features)
+               .agg(F.count("*").alias("m"), F.min(key).alias("first"), F.max(key).alias("last"))
+               .withColumn("vid", F.xxhash64(*[F.col(f) for f in features], F.col("first"))))
+    slots = nearest_vectors(vectors.select("vid", "m", *features), features, k)
+
+    members = minority.join(vectors, features, "inner")
+    ranked = hash_rank(members, keys, seed, "smote-parent")
+    children = F.lit(base) + F.when(F.col("_rank") < F.lit(extra), 1).otherwise(0)
+    kids = (ranked.withColumn("_c", children).where(F.col("_c") > 0)
+            .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_c") - 1))))
     kids = kids.withColumns({
-        "rank": F.pmod(F.xxhash64(F.lit(seed), F.lit("smote-neighbour"), *[F.col(f"x_{c}") for c in keys],
-                                  F.col("_j")), F.lit(k)).cast("int"),
-        "_u": uniform(seed, "smote-gap", *[F.col(f"x_{c}") for c in keys], F.col("_j")),
+        "_slot": F.pmod(F.xxhash64(F.lit(seed), F.lit("smote-neighbour"), *[F.col(c) for c in keys],
+                                   F.col("_j")), F.lit(k)),
+        "_u": uniform(seed, "smote-gap", *[F.col(c) for c in keys], F.col("_j")),
     })
-    joined = kids.join(neighbours, [*[f"x_{c}" for c in keys], "rank"], "inner")
-    synth = [(F.col(f"x_{f}") + F.col("_u") * (F.col(f"y_{f}") - F.col(f"x_{f}"))).alias(f) for f in features]
-    return joined.select(*out_cols, *synth, F.lit(1).cast("int").alias(label))
+    own = F.col("_slot") < F.col("m") - 1
+
+    # A slot below m - 1 is one of the row's own copies: report another copy's key.
+    copy_key = F.when(key == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    from_copies = kids.where(own).select(
+        *[F.col(c).alias(f"parent_{c}") for c in keys],
+        *[copy_key[c].alias(f"neighbor_{c}") for c in keys],
+        *features)
+
+    others = kids.where(~own).join(slots.withColumnRenamed("x_vid", "vid"), "vid", "inner").where(
+        (F.col("lo") <= F.col("_slot")) & (F.col("_slot") < F.col("hi")))
+    neighbour_rows = vectors.select(F.col("vid").alias("y_vid"), F.col("first").alias("_nb"))
+    from_others = others.join(neighbour_rows, "y_vid", "inner").select(
+        *[F.col(c).alias(f"parent_{c}") for c in keys],
+        *[F.col("_nb")[c].alias(f"neighbor_{c}") for c in keys],
+        *[(F.col(f) + F.col("_u") * (F.col(f"y_{f}") - F.col(f))).alias(f) for f in features])
+    return from_copies.unionByName(from_others).withColumn(label, F.lit(1).cast("int"))
