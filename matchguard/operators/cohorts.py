@@ -52,12 +52,16 @@ def cohort_means(pop: DataFrame, features: Sequence[str] = STAT_FEATURES) -> Dat
     return wide.select(F.col(LABEL).cast("int").alias(LABEL), F.inline(F.array(*rows)))
 
 
-def cohort_ttest(pop: DataFrame, features: Sequence[str] = STAT_FEATURES) -> DataFrame:
-    """Welch's two-sample t-test of banned against normal rows, per feature.
+def cohort_ttest(pop: DataFrame, features: Sequence[str] = STAT_FEATURES, variant: str = "welch") -> DataFrame:
+    """Two-sample t-test of banned against normal rows, per feature.
 
+    ``variant`` is 'welch' (unequal variances, Welch-Satterthwaite degrees of freedom) or
+    'pooled' (Student's test with a pooled variance and n_0 + n_1 - 2 degrees of freedom).
     One global aggregate computes count, mean and sample variance per class and feature;
     t, degrees of freedom and the two-sided p-value follow per feature row.
     """
+    if variant not in ("welch", "pooled"):
+        raise ValueError("variant must be 'welch' or 'pooled'")
     clean = _clean(pop, features, [LABEL])
     aggs = []
     for f in features:
@@ -74,9 +78,16 @@ def cohort_ttest(pop: DataFrame, features: Sequence[str] = STAT_FEATURES) -> Dat
     se0 = F.col("v_0") / F.col("n_0")
     se1 = F.col("v_1") / F.col("n_1")
     ok = (F.col("n_0") >= 2) & (F.col("n_1") >= 2) & ~((F.col("v_0") == 0) & (F.col("v_1") == 0))
-    t = F.when(ok, (F.col("m_1") - F.col("m_0")) / F.sqrt(se0 + se1))
-    dof = F.when(ok, (se0 + se1) * (se0 + se1)
-                 / (se1 * se1 / (F.col("n_1") - 1) + se0 * se0 / (F.col("n_0") - 1)))
+    if variant == "welch":
+        t = F.when(ok, (F.col("m_1") - F.col("m_0")) / F.sqrt(se0 + se1))
+        dof = F.when(ok, (se0 + se1) * (se0 + se1)
+                     / (se1 * se1 / (F.col("n_1") - 1) + se0 * se0 / (F.col("n_0") - 1)))
+    else:
+        dof_p = F.col("n_0") + F.col("n_1") - 2
+        pooled = ((F.col("n_0") - 1) * F.col("v_0") + (F.col("n_1") - 1) * F.col("v_1")) / dof_p
+        t = F.when(ok, (F.col("m_1") - F.col("m_0"))
+                   / F.sqrt(pooled * (1.0 / F.col("n_0") + 1.0 / F.col("n_1"))))
+        dof = F.when(ok, dof_p.cast("double"))
     tested = long.select(
         "feature", F.col("n_0").cast("bigint").alias("n_0"), F.col("n_1").cast("bigint").alias("n_1"),
         F.col("m_0").alias("mean_0"), F.col("m_1").alias("mean_1"), t.alias("t"), dof.alias("df"),

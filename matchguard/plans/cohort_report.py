@@ -28,6 +28,11 @@ def cohort_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_ttest(_population(spark, tables_dir))
 
 
+def cohort_ttest_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student's pooled-variance t-test of banned against normal rows for every feature."""
+    return cohorts.cohort_ttest(_population(spark, tables_dir), variant="pooled")
+
+
 def banned_player_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Banned players' feature means as z-scores against normal rows."""
     return cohorts.banned_player_zscores(_population(spark, tables_dir))

@@ -315,3 +315,31 @@ SQL_BY_JOB = {
     "outlier_filter": OUTLIER_FILTER_SQL,
     "feature_correlations": FEATURE_CORRELATIONS_SQL,
 }
+
+
+def _ttest_sql(variant: str) -> str:
+    parts = []
+    for f in STAT_FEATURES:
+        v = f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END" if f in _DOUBLES else f
+        parts.append(f"""SELECT '{f}' AS feature,
+  count({v}) FILTER (WHERE banned = 0) AS n_0, count({v}) FILTER (WHERE banned = 1) AS n_1,
+  avg({v}) FILTER (WHERE banned = 0) AS mean_0, avg({v}) FILTER (WHERE banned = 1) AS mean_1,
+  var_samp({v}) FILTER (WHERE banned = 0) AS v_0, var_samp({v}) FILTER (WHERE banned = 1) AS v_1
+FROM population""")
+    base = "\nUNION ALL\n".join(parts)
+    ok = "n_0 >= 2 AND n_1 >= 2 AND NOT (v_0 = 0 AND v_1 = 0)"
+    if variant == "welch":
+        t = "(mean_1 - mean_0) / sqrt(v_1 / n_1 + v_0 / n_0)"
+        df = ("(v_1 / n_1 + v_0 / n_0) * (v_1 / n_1 + v_0 / n_0) / "
+              "((v_1 / n_1) * (v_1 / n_1) / (n_1 - 1) + (v_0 / n_0) * (v_0 / n_0) / (n_0 - 1))")
+    else:
+        sp = "((n_0 - 1) * v_0 + (n_1 - 1) * v_1) / (n_0 + n_1 - 2)"
+        t = f"(mean_1 - mean_0) / sqrt({sp} * (1.0 / n_0 + 1.0 / n_1))"
+        df = "CAST(n_0 + n_1 - 2 AS DOUBLE)"
+    return (f"SELECT feature, n_0, n_1, mean_0, mean_1, CASE WHEN {ok} THEN {t} END AS t, "
+            f"CASE WHEN {ok} THEN {df} END AS df FROM ({base}) s")
+
+
+# t and degrees of freedom of the two t-test variants (the p-value is checked separately).
+COHORT_TTEST_SQL = _ttest_sql("welch")
+COHORT_TTEST_POOLED_SQL = _ttest_sql("pooled")

@@ -83,3 +83,19 @@ def test_percentile_profile_ranks_every_present_mean(spark, small_dir):
     ranked = analyzer.percentile_profile(spark, small_dir)
     assert ranked.count() == means.count()
     assert ranked.where("percentile < 0 OR percentile > 100").count() == 0
+
+
+def test_ttest_statistics_match_sql(spark, small_dir):
+    from matchguard.plans import cohort_report
+    from matchguard.plans.sql import COHORT_TTEST_POOLED_SQL, COHORT_TTEST_SQL
+
+    from .conftest import duck_for
+    from .helpers import duck_rows, rows_of
+
+    con = duck_for(small_dir)
+    cols = ["feature", "n_0", "n_1", "mean_0", "mean_1", "t", "df"]
+    for job, sql in ((cohort_report.cohort_ttest, COHORT_TTEST_SQL),
+                     (cohort_report.cohort_ttest_pooled, COHORT_TTEST_POOLED_SQL)):
+        out = job(spark, small_dir)
+        assert rows_of(out.select(*cols)) == duck_rows(con, sql, cols)
+        assert out.where("p_value < 0 OR p_value > 1").count() == 0

@@ -6,3 +6,21 @@ def test_student_t_tail_known_values():
     assert abs(t_two_sided(1.0, 1) - 0.5) < 1e-12
     assert abs(t_two_sided(0.0, 5) - 1.0) < 1e-12
     assert t_two_sided(None, 3) is None
+
+
+def _brute_force_tail(t, df, n=400001):
+    import math
+
+    import numpy as np
+
+    log_c = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
+    u = np.linspace(0.0, 1.0, n)[:-1]
+    x = abs(t) + u / (1.0 - u)
+    pdf = np.exp(log_c - (df + 1) / 2 * np.log1p(x * x / df)) / (1.0 - u) ** 2
+    h = u[1] - u[0]
+    return 2.0 * h * (pdf.sum() - 0.5 * pdf[0])
+
+
+def test_student_t_tail_against_numeric_integration():
+    for t, df in [(0.3, 2.5), (1.7, 7.0), (3.2, 40.0), (2.1, 205.4), (4.0, 11354.0)]:
+        assert abs(t_two_sided(t, df) - _brute_force_tail(t, df)) < 1e-6
