@@ -137,3 +137,26 @@ def resolve_players(requests: DataFrame, lookups: DataFrame) -> DataFrame:
         .select("request_id", "platform", normalize_name(F.col("player_name")).alias("norm_name"))
     )
     return typed.join(candidates, ["platform", "norm_name"], "inner").select("request_id", "playerId")
+
+
+def ban_transitions(lookups: DataFrame) -> DataFrame:
+    """Players who appear banned in some successful lookup, with when that first happened.
+
+    Per (platform, player): lookups (items returned), first_seen, first_banned_at, the
+    ban type then, and last_innocent_at, the latest innocent lookup before the first
+    banned one (null if the player was banned from the first lookup on). The second pass
+    only touches the items of banned players, joined to one row per banned player.
+    """
+    items = profile_items(lookups).where(F.col("playerId").isNotNull()).withColumn("_banned", is_banned())
+    keys = ["platform", "playerId"]
+    per_player = items.groupBy(*keys).agg(
+        F.count("*").alias("lookups"), F.min("requested_at").alias("first_seen"),
+        F.min(F.when(F.col("_banned"), F.struct("requested_at", "request_id", "pos", "banType"))).alias("_first"))
+    banned = per_player.where(F.col("_first").isNotNull()).select(
+        *keys, "lookups", "first_seen", F.col("_first.requested_at").alias("first_banned_at"),
+        F.col("_first.banType").alias("ban_type"))
+    before = (items.where(~F.col("_banned")).join(banned.select(*keys, "first_banned_at"), keys)
+              .where(F.col("requested_at") < F.col("first_banned_at"))
+              .groupBy(*keys).agg(F.max("requested_at").alias("last_innocent_at")))
+    return banned.join(before, keys, "left").select(
+        *keys, "lookups", "first_seen", "last_innocent_at", "first_banned_at", "ban_type")

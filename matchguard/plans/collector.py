@@ -221,3 +221,51 @@ def ingest_counts(spark: SparkSession, tables_dir: str, platform: str = "kakao",
         "stored": run.selected.count(),
     }
     return spark.createDataFrame([counts], ", ".join(f"{k} bigint" for k in counts))
+
+
+def ban_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players seen banned, when they were first seen banned and last seen innocent."""
+    return profiles.ban_transitions(read_table(spark, tables_dir, "player_lookups"))
+
+
+def match_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long stored matches took to land after they were played, per platform.
+
+    Per platform of the match (``data.attributes.shardId``, else the run's tag): stored
+    documents, the median, 95th percentile and maximum lag in hours between the match's
+    creation and its landing, and the share that landed ten or more days late.
+    Quantiles are exact (distributed running counts over the lag histogram).
+    """
+    from matchguard.operators.ranking import exact_quantiles
+
+    docs = read_table(spark, tables_dir, "match_docs")
+    lag = docs.select(
+        F.coalesce(F.col("data.attributes.shardId"), F.col("pipeline_settings.platform")).alias("platform"),
+        ((F.unix_micros("landed_at") - F.unix_micros("data.attributes.createdAt")) / 3.6e9).alias("lag_hours"),
+    ).where(F.col("lag_hours").isNotNull() & F.col("platform").isNotNull())
+    stats = lag.groupBy("platform").agg(
+        F.count("*").alias("documents"), F.max("lag_hours").alias("max_lag_hours"),
+        (F.count_if(F.col("lag_hours") >= 240) / F.count("*")).alias("late_share"))
+    quants = exact_quantiles(lag, ["platform"], "lag_hours", (0.5, 0.95))
+    return stats.join(quants, "platform").select(
+        "platform", "documents", F.col("q_0").alias("median_lag_hours"), F.col("q_1").alias("p95_lag_hours"),
+        "max_lag_hours", "late_share")
+
+
+def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving payloads per landing platform and arrival day, counted by status.
+
+    Columns: platform (the landing path's second segment), day (UTC arrival date), files,
+    ok, empty, malformed, error_payload, missing_key, and repeats: valid files whose match
+    had already arrived validly earlier (arrived_at, then file_id).
+    """
+    parsed = payloads.parse_match_payloads(read_table(spark, tables_dir, "match_files"))
+    first = Window.partitionBy("match_id").orderBy("arrived_at", "file_id")
+    ranked = parsed.select(
+        F.element_at(F.split("path", "/"), 2).alias("platform"), F.to_date("arrived_at").alias("day"),
+        "status", "match_id", "arrived_at", "file_id",
+    ).withColumn("_nth", F.when(F.col("status") == "ok", F.row_number().over(first)))
+    return ranked.groupBy("platform", "day").agg(
+        F.count("*").alias("files"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in payloads.STATUSES],
+        F.count_if(F.col("_nth") > 1).alias("repeats"))

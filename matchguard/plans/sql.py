@@ -343,3 +343,28 @@ FROM population""")
 # t and degrees of freedom of the two t-test variants (the p-value is checked separately).
 COHORT_TTEST_SQL = _ttest_sql("welch")
 COHORT_TTEST_POOLED_SQL = _ttest_sql("pooled")
+
+
+BAN_TRANSITIONS_SQL = f"""WITH {PROFILE_ITEMS},
+items AS (SELECT *, coalesce(banType <> 'Innocent', false) AS banned FROM profile_items WHERE playerId IS NOT NULL),
+firsts AS (SELECT platform, playerId, count(*) AS lookups, min(requested_at) AS first_seen,
+                  min(requested_at) FILTER (WHERE banned) AS first_banned_at,
+                  arg_min(banType, (requested_at, request_id, pos)) FILTER (WHERE banned) AS ban_type
+           FROM items GROUP BY platform, playerId)
+SELECT f.platform, f.playerId, f.lookups, f.first_seen,
+       (SELECT max(i.requested_at) FROM items i WHERE i.platform = f.platform AND i.playerId = f.playerId
+                AND NOT i.banned AND i.requested_at < f.first_banned_at) AS last_innocent_at,
+       f.first_banned_at, f.ban_type
+FROM firsts f WHERE f.first_banned_at IS NOT NULL"""
+
+MATCH_LANDING_LAG_SQL = """WITH lag AS (
+  SELECT coalesce(data.attributes.shardId, pipeline_settings.platform) AS platform,
+         (epoch_us(landed_at) - epoch_us(data.attributes.createdAt)) / 3.6e9 AS lag_hours
+  FROM match_docs)
+SELECT platform, count(*) AS documents, quantile_cont(lag_hours, 0.5) AS median_lag_hours,
+       quantile_cont(lag_hours, 0.95) AS p95_lag_hours, max(lag_hours) AS max_lag_hours,
+       CAST(count(*) FILTER (WHERE lag_hours >= 240) AS DOUBLE) / count(*) AS late_share
+FROM lag WHERE lag_hours IS NOT NULL AND platform IS NOT NULL GROUP BY platform"""
+
+SQL_BY_JOB["ban_transitions"] = BAN_TRANSITIONS_SQL
+SQL_BY_JOB["match_landing_lag"] = MATCH_LANDING_LAG_SQL

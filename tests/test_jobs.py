@@ -99,3 +99,15 @@ def test_ttest_statistics_match_sql(spark, small_dir):
         out = job(spark, small_dir)
         assert rows_of(out.select(*cols)) == duck_rows(con, sql, cols)
         assert out.where("p_value < 0 OR p_value > 1").count() == 0
+
+
+def test_payload_quality_accounts_for_every_file(spark, small_dir):
+    from matchguard.sources.payloads import STATUSES
+
+    quality = collector.payload_quality(spark, small_dir)
+    totals = quality.agg(*[F.sum(c).alias(c) for c in ("files", *STATUSES, "repeats")]).first()
+    assert totals["files"] == sum(totals[s] for s in STATUSES)
+    parsed = collector.parse_api_documents(spark, small_dir)
+    ok = parsed.where("status = 'ok'")
+    assert totals["ok"] == ok.count()
+    assert totals["repeats"] == ok.count() - ok.select("match_id").distinct().count()
