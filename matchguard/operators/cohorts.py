@@ -100,7 +100,7 @@ def banned_player_zscores(pop: DataFrame, features: Sequence[str] = STAT_FEATURE
     """Each banned player's feature means as z-scores against the normal rows.
 
     A player counts as banned when any of its rows is labeled banned; its mean uses all
-    its rows. The reference statistics are one row per feature and are broadcast.
+    its rows. The normal-row statistics are one row per feature and are broadcast.
     """
     clean = _clean(pop, features, ["playerId", LABEL])
     normal = _long(clean.where(F.col(LABEL) == 0), features, []).groupBy("feature").agg(

@@ -1,4 +1,4 @@
-"""Edge cases of single operators on small frames built here."""
+"""Edge cases of single operators on small frames built here; every row is made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
