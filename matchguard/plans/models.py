@@ -141,6 +141,27 @@ def score_history(history: DataFrame, models: Mapping[str, PipelineModel],
     return out
 
 
+def serving_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> dict[str, PipelineModel]:
+    """The two serving classifiers ('gbt', 'rf'), loaded from ``model_dir`` when saved
+    there before, else fitted on the population and saved (there, or to a new folder)."""
+    import os
+
+    out = {}
+    for kind in ("gbt", "rf"):
+        path = f"{model_dir.rstrip('/')}/{kind}" if model_dir else None
+        if path and ("://" in path or os.path.isdir(path)):
+            try:
+                out[kind] = load_model(path)
+                continue
+            except Exception:
+                pass
+        model, _, saved = fit_serving_model(spark, tables_dir, kind)
+        if path:
+            save_model(model, path)
+        out[kind] = load_model(path or saved)
+    return out
+
+
 def score_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recent eligible match scored with both saved serving models."""
     from matchguard.operators.history import player_match_history

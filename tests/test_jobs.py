@@ -111,3 +111,21 @@ def test_payload_quality_accounts_for_every_file(spark, small_dir):
     ok = parsed.where("status = 'ok'")
     assert totals["ok"] == ok.count()
     assert totals["repeats"] == ok.count() - ok.select("match_id").distinct().count()
+
+
+def test_model_routes_reuse_saved_models(spark, small_dir):
+    from matchguard.plans import analyzer
+
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="models-"), "serving")
+    first = analyzer.model_detailed_predictions(spark, small_dir, model_dir)
+    assert os.path.isdir(os.path.join(model_dir, "gbt")) and os.path.isdir(os.path.join(model_dir, "rf"))
+    again = analyzer.model_detailed_predictions(spark, small_dir, model_dir)
+    assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in again.collect())
+    tiers = analyzer.model_risk_tiers(spark, small_dir, model_dir)
+    counted = tiers.agg(F.sum(F.col("normal_count") + F.col("suspect_count") + F.col("certain_count"))).first()[0]
+    assert counted == first.where("probability_gbt IS NOT NULL").count() + \
+        first.where("probability_rf IS NOT NULL").count()
+    trend = analyzer.model_probability_trend(spark, small_dir, model_dir)
+    assert trend.count() == first.count()
+    reqs = analyzer.model_request_summaries(spark, small_dir, model_dir)
+    assert reqs.where("avg_prediction_a < 0 OR avg_prediction_a > 1").count() == 0
