@@ -9,7 +9,6 @@ plan; the stage counts come from the same plan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from matchguard.operators import leaderboards as lb
 from matchguard.operators import matches, profiles
-from matchguard.session import scratch_path
+from matchguard.session import read_parquet_if_present, scratch_path
 from matchguard.sources import payloads
 from matchguard.sources.tables import read_table
-from matchguard.schemas import MATCH_DOCS
 
 DEFAULT_BUDGET = 50
 
@@ -132,9 +130,9 @@ class CollectorRun:
 
 def _stored_ids(spark: SparkSession, docs: DataFrame, store_path: str | None) -> DataFrame:
     stored = matches.stored_match_ids(docs)
-    if store_path and os.path.exists(store_path) and os.listdir(store_path):
-        extra = spark.read.schema(MATCH_DOCS).parquet(store_path)
-        stored = stored.unionByName(matches.stored_match_ids(extra)).distinct()
+    extra = read_parquet_if_present(spark, store_path)
+    if extra is not None:
+        stored = stored.unionByName(matches.stored_match_ids(extra.select("data", "file_name"))).distinct()
     return stored
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from matchguard.config import DEFAULT_SEED, RANK_FEATURES, SERVING_FEATURES
 from matchguard.functions.columns import all_present
 from matchguard.operators import sampling, training
-from matchguard.session import scratch_path, spread_partitions
+from matchguard.session import scratch_path, spread_partitions, work_root
 from matchguard.sources.tables import read_table
 
 # Settings of the boosted trees the analyzer serves.
@@ -103,7 +103,8 @@ def fit_serving_model(spark: SparkSession, tables_dir: str, kind: str,
 
 
 def _held_out_scores(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    model, test, _ = fit_serving_model(spark, tables_dir, kind)
+    model = serving_models(spark, tables_dir)[kind]
+    test = serving_split(spark, tables_dir).where(F.col("part") == "test")
     scored = banned_probability(model, test, SERVING_FEATURES)
     return scored.select("row_id", "banned", "probability")
 
@@ -141,24 +142,29 @@ def score_history(history: DataFrame, models: Mapping[str, PipelineModel],
     return out
 
 
+def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where this session keeps the serving models fitted on one tables folder."""
+    import xxhash
+
+    return f"{work_root(spark)}/serving-models/{xxhash.xxh64_hexdigest(tables_dir.rstrip('/'))}"
+
+
 def serving_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> dict[str, PipelineModel]:
     """The two serving classifiers ('gbt', 'rf'), loaded from ``model_dir`` when saved
-    there before, else fitted on the population and saved (there, or to a new folder)."""
-    import os
-
+    there before, else fitted on the population and saved there. Without ``model_dir``
+    the session's own folder for ``tables_dir`` is used, so each session fits once."""
+    model_dir = (model_dir or default_model_dir(spark, tables_dir)).rstrip("/")
     out = {}
     for kind in ("gbt", "rf"):
-        path = f"{model_dir.rstrip('/')}/{kind}" if model_dir else None
-        if path and ("://" in path or os.path.isdir(path)):
-            try:
-                out[kind] = load_model(path)
-                continue
-            except Exception:
-                pass
-        model, _, saved = fit_serving_model(spark, tables_dir, kind)
-        if path:
-            save_model(model, path)
-        out[kind] = load_model(path or saved)
+        path = f"{model_dir}/{kind}"
+        try:
+            out[kind] = load_model(path)
+            continue
+        except Exception:
+            pass
+        model, _, _ = fit_serving_model(spark, tables_dir, kind)
+        save_model(model, path)
+        out[kind] = load_model(path)
     return out
 
 
@@ -166,9 +172,27 @@ def score_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recent eligible match scored with both saved serving models."""
     from matchguard.operators.history import player_match_history
 
-    paths = {k: fit_serving_model(spark, tables_dir, k)[2] for k in ("gbt", "rf")}
-    models = {k: load_model(p) for k, p in paths.items()}
+    models = serving_models(spark, tables_dir)
     history = player_match_history(read_table(spark, tables_dir, "player_lookups"),
                                    read_table(spark, tables_dir, "match_docs"))
     scored = score_history(history, models)
     return scored.select("playerId", "match_id", "probability_gbt", "probability_rf")
+
+
+def model_scorer(models: Mapping[str, PipelineModel], features: Sequence[str] = SERVING_FEATURES):
+    """A scorer for streaming jobs: adds ``probability_<name>`` for each saved model."""
+    def score(df: DataFrame) -> DataFrame:
+        return score_history(df, models, features)
+    return score
+
+
+def score_arrivals_with_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Participants of arriving match files scored by the saved serving models on
+    arrival (no retraining), with risk tiers; returns the appended rows."""
+    from matchguard.streaming import scoring
+
+    models = serving_models(spark, tables_dir, model_dir)
+    root = scratch_path(spark, "model-arrivals")
+    scores = {"gbt": "probability_gbt", "rf": "probability_rf"}
+    scoring.score_on_arrival(spark, tables_dir, model_scorer(models), scores, f"{root}/scored", f"{root}/ckpt")
+    return scoring.scored_rows(spark, f"{root}/scored")

@@ -76,3 +76,16 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the work root for one run of one job step."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def read_parquet_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The Parquet dataset at ``path`` (any file system scheme), or None when the path
+    does not exist or holds no data yet."""
+    if not path:
+        return None
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception:
+        return None

@@ -10,23 +10,21 @@ checking what is stored, so a batch replayed after a failure rewrites the same r
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchguard.operators.matches import stored_match_ids
-from matchguard.session import scratch_path
+from matchguard.session import read_parquet_if_present, scratch_path
 from matchguard.sources import payloads
 from matchguard.sources.tables import read_table
 from matchguard.streaming.sources import match_file_stream
 
 
 def _existing(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
-    if "://" not in path and not (os.path.isdir(path) and any(
-            n.startswith("batch=") for n in os.listdir(path))):
+    found = read_parquet_if_present(spark, path)
+    if found is None or "batch" not in found.columns:
         return None
-    return spark.read.parquet(path).where(F.col("batch") != exclude_batch)
+    return found.where(F.col("batch") != exclude_batch)
 
 
 def earliest_valid(parsed: DataFrame) -> DataFrame:

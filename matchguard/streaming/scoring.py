@@ -10,7 +10,6 @@ decimal sums make the result independent of batch split and order.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from matchguard.functions.columns import nan_to_null
 from matchguard.operators.matches import activity_filter, game_mode_filter, participant_stats
 from matchguard.operators.risk import risk_tier
 from matchguard.sources import payloads
+from matchguard.session import read_parquet_if_present
 from matchguard.streaming.ingest import earliest_valid
 from matchguard.streaming.sources import match_file_stream
 
@@ -37,10 +37,10 @@ def arriving_participants(parsed: DataFrame) -> DataFrame:
 
 
 def _scored_before(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
-    if "://" not in path and not (os.path.isdir(path) and any(
-            n.startswith("batch=") for n in os.listdir(path))):
+    found = read_parquet_if_present(spark, path)
+    if found is None or "batch" not in found.columns:
         return None
-    return spark.read.parquet(path).where(F.col("batch") != exclude_batch).select("match_id").distinct()
+    return found.where(F.col("batch") != exclude_batch).select("match_id").distinct()
 
 
 def score_batch(batch: DataFrame, batch_id: int, scorer: Scorer, scores: Mapping[str, str], out: str) -> None:

@@ -20,6 +20,7 @@ def match_file_stream(spark: SparkSession, tables_dir: str, max_files_per_trigge
     reader = spark.readStream.schema(MATCH_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if "://" not in path and os.path.isfile(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if ":" not in local.split("/")[0] and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

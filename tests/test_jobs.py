@@ -129,3 +129,13 @@ def test_model_routes_reuse_saved_models(spark, small_dir):
     assert trend.count() == first.count()
     reqs = analyzer.model_request_summaries(spark, small_dir, model_dir)
     assert reqs.where("avg_prediction_a < 0 OR avg_prediction_a > 1").count() == 0
+
+
+def test_collector_rerun_under_the_session_work_folder(spark, small_dir):
+    from matchguard.session import scratch_path
+
+    store = scratch_path(spark, "store-rerun")
+    first = collector.collect_cohort_matches(spark, small_dir, store_path=store).count()
+    again = collector.collect_cohort_matches(spark, small_dir, store_path=store)
+    ids = spark.read.parquet(store).select("data.id")
+    assert ids.count() == ids.distinct().count() == first + again.count()

@@ -55,3 +55,16 @@ def test_summary_stream_equals_batch(spark, small_dir):
     assert scored.groupBy("match_id", "playerId").count().where("count > 1").count() == 0
     tiers = scored.select(risk.risk_tier("score_a").alias("t"), "tier_a").where("t <> tier_a")
     assert tiers.count() == 0
+
+
+def test_resume_under_the_session_work_folder(spark, small_dir):
+    from matchguard.session import scratch_path
+
+    landing = _split_landing(spark, small_dir, 2)
+    root = scratch_path(spark, "ingest-resume")
+    store, quarantine, ckpt = f"{root}/store", f"{root}/q", f"{root}/ckpt"
+    ingest.run_ingest(spark, landing, store, quarantine, ckpt, max_files_per_trigger=1)
+    first = ingest.stored_matches(spark, store).count()
+    assert ingest.stored_matches(spark, store).select("match_id").distinct().count() == first
+    ingest.run_ingest(spark, landing, store, quarantine, f"{root}/ckpt-new", max_files_per_trigger=1)
+    assert ingest.stored_matches(spark, store).count() == first
