@@ -103,7 +103,7 @@ def fit_serving_model(spark: SparkSession, tables_dir: str, kind: str,
 
 
 def _held_out_scores(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    model = serving_models(spark, tables_dir)[kind]
+    model = serving_models(spark, tables_dir, kinds=[kind])[kind]
     test = serving_split(spark, tables_dir).where(F.col("part") == "test")
     scored = banned_probability(model, test, SERVING_FEATURES)
     return scored.select("row_id", "banned", "probability")
@@ -149,13 +149,14 @@ def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_root(spark)}/serving-models/{xxhash.xxh64_hexdigest(tables_dir.rstrip('/'))}"
 
 
-def serving_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> dict[str, PipelineModel]:
+def serving_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                   kinds: Sequence[str] = ("gbt", "rf")) -> dict[str, PipelineModel]:
     """The two serving classifiers ('gbt', 'rf'), loaded from ``model_dir`` when saved
     there before, else fitted on the population and saved there. Without ``model_dir``
     the session's own folder for ``tables_dir`` is used, so each session fits once."""
     model_dir = (model_dir or default_model_dir(spark, tables_dir)).rstrip("/")
     out = {}
-    for kind in ("gbt", "rf"):
+    for kind in kinds:
         path = f"{model_dir}/{kind}"
         try:
             out[kind] = load_model(path)

@@ -93,13 +93,27 @@ def running_sums(rows: DataFrame, models: Mapping[str, str]) -> DataFrame:
 
 def summarize_scored_stream(spark: SparkSession, scored_path: str, schema, models: Mapping[str, str],
                             summary: str, checkpoint: str) -> None:
-    """Fold every new scored row into the per-player summary table, then stop."""
+    """Fold every new scored row into the per-player summary table, then stop.
+
+    The running sums live in the streaming state store (one row per player). Each
+    trigger writes only the players whose sums changed, in update mode, to its own
+    ``batch=<id>`` folder (overwritten if the trigger is replayed); ``current_summary``
+    reads the newest row of every player.
+    """
     stream = spark.readStream.schema(schema).parquet(scored_path)
     sums = running_sums(stream, models)
 
-    def write(df: DataFrame, _bid: int) -> None:
-        summary_from_sums(df, models).write.mode("overwrite").parquet(summary)
+    def write(df: DataFrame, batch_id: int) -> None:
+        summary_from_sums(df, models).write.mode("overwrite").parquet(f"{summary}/batch={batch_id}")
 
-    query = (sums.writeStream.outputMode("complete").foreachBatch(write)
+    query = (sums.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def current_summary(spark: SparkSession, summary: str) -> DataFrame:
+    """Each player's newest summary row (the highest batch that changed it)."""
+    rows = spark.read.parquet(summary)
+    cols = [c for c in rows.columns if c not in ("playerId", "batch")]
+    latest = rows.groupBy("playerId").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s"))
+    return latest.select("playerId", *[F.col(f"_s.{c}").alias(c) for c in cols])

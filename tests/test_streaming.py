@@ -49,7 +49,7 @@ def test_summary_stream_equals_batch(spark, small_dir):
     scored = scoring.scored_rows(spark, f"{root}/scored")
     schema = spark.read.parquet(f"{root}/scored").schema
     scoring.summarize_scored_stream(spark, f"{root}/scored", schema, scores, f"{root}/sum", f"{root}/c2")
-    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{root}/sum").collect())
+    streamed = sorted(tuple(r) for r in scoring.current_summary(spark, f"{root}/sum").collect())
     batch = scoring.summary_from_sums(scoring.running_sums(scored, scores), scores)
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert scored.groupBy("match_id", "playerId").count().where("count > 1").count() == 0
@@ -68,3 +68,28 @@ def test_resume_under_the_session_work_folder(spark, small_dir):
     assert ingest.stored_matches(spark, store).select("match_id").distinct().count() == first
     ingest.run_ingest(spark, landing, store, quarantine, f"{root}/ckpt-new", max_files_per_trigger=1)
     assert ingest.stored_matches(spark, store).count() == first
+
+
+def test_summary_stream_resumes_with_new_arrivals(spark, small_dir):
+    """Scoring in two runs (half the files, then all) with a kept checkpoint gives the
+    same final summary as scoring everything in one run."""
+    scores = {"a": "score_a", "b": "score_b"}
+    root = tempfile.mkdtemp(prefix="resume-")
+    files = spark.read.parquet(os.path.join(small_dir, "match_files.parquet"))
+    landing = os.path.join(root, "landing")
+    target = os.path.join(landing, "match_files.parquet")
+    ordered = files.withColumn("_n", F.ntile(2).over(Window.orderBy("arrived_at", "file_id")))
+    ordered.where("_n = 1").drop("_n").coalesce(1).write.parquet(target)
+    os.symlink(os.path.join(small_dir, "match_docs.parquet"), os.path.join(landing, "match_docs.parquet"))
+    scored, summary = f"{root}/scored", f"{root}/sum"
+    scoring.score_on_arrival(spark, landing, _standin, scores, scored, f"{root}/c1")
+    schema = spark.read.parquet(scored).schema
+    scoring.summarize_scored_stream(spark, scored, schema, scores, summary, f"{root}/c2")
+    ordered.where("_n = 2").drop("_n").coalesce(1).write.mode("append").parquet(target)
+    scoring.score_on_arrival(spark, landing, _standin, scores, scored, f"{root}/c1")
+    scoring.summarize_scored_stream(spark, scored, schema, scores, summary, f"{root}/c2")
+    got = sorted(tuple(r) for r in scoring.current_summary(spark, summary).collect())
+    whole = scoring.scored_rows(spark, scored)
+    want = scoring.summary_from_sums(scoring.running_sums(whole, scores), scores)
+    assert got == sorted(tuple(r) for r in want.collect())
+    assert spark.read.parquet(summary).select("batch").distinct().count() >= 2
