@@ -45,6 +45,27 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "training_records")
 
 
+def read_training_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training records as the trainer receives them: JSON files, one folder per
+    input (normal and banned), read back with the explicit schema. The label is the
+    folder a record came from; nothing in the record says it.
+
+    Columns: record_id, source, match_id, participants.
+    """
+    from matchguard.sources.files import read_training_json as read_json
+
+    root = scratch_path(spark, "training-json")
+    records = _records(spark, tables_dir)
+    for source in training.LABELS:
+        records.where(F.col("source") == source).drop("source").write.mode("overwrite").json(f"{root}/{source}")
+    parts = [read_json(spark, [f"{root}/{source}"], multi_line=False).withColumn("source", F.lit(source))
+             for source in training.LABELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("record_id", "source", "match_id", "participants")
+
+
 def explode_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per participant of every training record, before any cleaning."""
     return training.explode_participants(_records(spark, tables_dir))

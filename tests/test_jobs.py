@@ -139,3 +139,12 @@ def test_collector_rerun_under_the_session_work_folder(spark, small_dir):
     again = collector.collect_cohort_matches(spark, small_dir, store_path=store)
     ids = spark.read.parquet(store).select("data.id")
     assert ids.count() == ids.distinct().count() == first + again.count()
+
+
+def test_training_json_job_round_trips_every_record(spark, small_dir):
+    from matchguard.sources.tables import read_table
+
+    back = trainer.read_training_json(spark, small_dir)
+    records = read_table(spark, small_dir, "training_records").where("source IN ('normal', 'banned')")
+    assert back.count() == records.count()
+    assert back.exceptAll(records.select(*back.columns)).count() == 0
