@@ -90,9 +90,13 @@ def activity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.activity_filter(parts).select("match_id", "playerId", "damageDealt", "timeSurvived")
 
 
-def parse_api_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw match payload classified, with typed fields for valid ones."""
-    return payloads.payload_status(read_table(spark, tables_dir, "match_files"))
+def parse_api_documents(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Every raw match payload classified, with typed fields for valid ones; the files
+    that are not valid are also written to a rejects table with their status."""
+    status = payloads.payload_status(read_table(spark, tables_dir, "match_files")).persist()
+    status.where(F.col("status") != "ok").select("file_id", "status").write.mode("overwrite").parquet(
+        rejects_path or scratch_path(spark, "payload-rejects"))
+    return status
 
 
 def fetchable_match_ids(files: DataFrame) -> DataFrame:

@@ -148,3 +148,24 @@ def test_training_json_job_round_trips_every_record(spark, small_dir):
     records = read_table(spark, small_dir, "training_records").where("source IN ('normal', 'banned')")
     assert back.count() == records.count()
     assert back.exceptAll(records.select(*back.columns)).count() == 0
+
+
+def test_request_responses_are_nested_json(spark, small_dir):
+    import json
+
+    from matchguard.plans.reports import request_responses
+
+    summaries = spark.createDataFrame(
+        [(1, "acc", 3, 0.7, 0.33, None, 0.0)],
+        "request_id long, playerId string, match_count long, avg_prediction_a double, "
+        "positive_ratio_a double, avg_prediction_b double, positive_ratio_b double")
+    doc = json.loads(request_responses(summaries).first().json)
+    assert doc == {"summary": {"model1": {"avg_prediction": 0.7, "positive_ratio": 0.33},
+                               "model2": {"avg_prediction": None, "positive_ratio": 0.0},
+                               "match_count": 3}}
+
+
+def test_rejects_table_holds_every_bad_file(spark, small_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="rejects-"), "rejects")
+    status = collector.parse_api_documents(spark, small_dir, rejects_path=path)
+    assert spark.read.parquet(path).count() == status.where("status <> 'ok'").count()
