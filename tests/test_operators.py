@@ -141,3 +141,13 @@ def test_split_and_folds_ignore_partitioning(spark):
     for label in (0, 1):
         vals = [sizes[(label, f)] for f in range(3)]
         assert max(vals) - min(vals) <= 1
+
+
+def test_ratio_rounding_matches_numpy_for_small_counts(spark):
+    import numpy as np
+
+    cases = [(k, n) for n in range(1, 51) for k in range(n + 1)]
+    df = spark.createDataFrame(cases, "k long, n long")
+    got = {(r.k, r.n): r.r for r in df.select(
+        "k", "n", risk.round_half_even(F.col("k") / F.col("n")).alias("r")).collect()}
+    assert all(got[(k, n)] == float(np.round(k / n, 2)) for k, n in cases)
