@@ -49,23 +49,24 @@ def leaderboard_profiles(boards: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def leaderboard_ban_share(boards: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Per snapshot: distinct listed players, how many have a profile, how many are banned."""
-    players = (
-        leaderboard_players(boards).groupBy("board_id")
-        .agg(F.countDistinct("player_id").alias("players"))
-    )
-    profiled = (
-        leaderboard_profiles(boards, lookups).groupBy("board_id")
-        .agg(F.count("*").alias("profiled"), F.count_if("is_banned").alias("banned"))
-    )
-    snaps = boards.where(F.col("included").isNotNull()).select(
-        "board_id", "platform", "game_mode", "fetched_at"
-    )
-    out = snaps.join(players, "board_id", "left").join(profiled, "board_id", "left")
-    return out.select(
-        "board_id", "platform", "game_mode", "fetched_at",
-        F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
-        F.coalesce("profiled", F.lit(0)).cast("bigint").alias("profiled"),
-        F.coalesce("banned", F.lit(0)).cast("bigint").alias("banned"),
-        F.try_divide(F.col("banned").cast("double"), F.col("profiled").cast("double")).alias("share"),
+    """Per snapshot: distinct listed players, how many have a profile, how many are banned.
+
+    One pass: the snapshot's player items are exploded once (an empty list keeps its
+    snapshot as a row without a player), left-joined to the latest profiles and counted.
+    """
+    snap = ["board_id", "platform", "game_mode", "fetched_at"]
+    listed = (
+        boards.where(F.col("included").isNotNull())
+        .select(*snap, F.explode_outer("included").alias("item"))
+        .select(*snap, F.when(F.col("item.type") == F.lit("player"), F.col("item.id")).alias("player_id"))
+        .distinct()
     )
+    latest = latest_items(profile_items(lookups)).select(
+        "platform", F.col("playerId").alias("player_id"), is_banned().alias("is_banned"),
+        F.lit(True).alias("_profiled"))
+    counted = listed.join(latest, ["platform", "player_id"], "left").groupBy(*snap).agg(
+        F.count("player_id").alias("players"), F.count("_profiled").alias("profiled"),
+        F.count_if(F.coalesce(F.col("is_banned"), F.lit(False))).alias("banned"))
+    return counted.select(
+        *snap, F.col("players").cast("bigint"), F.col("profiled").cast("bigint"), F.col("banned").cast("bigint"),
+        F.try_divide(F.col("banned").cast("double"), F.col("profiled").cast("double")).alias("share"))
