@@ -33,6 +33,8 @@ def running_totals(hist: DataFrame, groups: Sequence[str], value: str,
     Several rows may share a value; any other columns are carried through.
     """
     groups, weights = list(groups), list(weights)
+    if not groups:
+        return running_totals(hist.withColumn("_all", F.lit(0)), ["_all"], value, weights).drop("_all")
     spark = hist.sparkSession
     work_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,6 +108,9 @@ def quantiles_from_histogram(hist: DataFrame, groups: Sequence[str], value: str,
     Columns: groups..., q_<i> for each probability in order.
     """
     groups = list(groups)
+    if not groups:
+        whole = quantiles_from_histogram(hist.withColumn("_all", F.lit(0)), ["_all"], value, probs, count)
+        return whole.drop("_all")
     h = hist.select(*groups, value, F.col(count).alias("_cnt"))
     cum = running_totals(h, groups, value, ["_cnt"])
     sizes = h.groupBy(*groups).agg(F.sum("_cnt").alias("_n"))

@@ -151,3 +151,9 @@ def test_ratio_rounding_matches_numpy_for_small_counts(spark):
     got = {(r.k, r.n): r.r for r in df.select(
         "k", "n", risk.round_half_even(F.col("k") / F.col("n")).alias("r")).collect()}
     assert all(got[(k, n)] == float(np.round(k / n, 2)) for k, n in cases)
+
+
+def test_running_totals_without_groups(spark):
+    df = spark.createDataFrame([(float(v), 1) for v in (3, 1, 2, 2)], "v double, w long")
+    got = sorted((r.v, r.cum_w, r.tie_w) for r in ranking.running_totals(df, [], "v", ["w"]).collect())
+    assert got == [(1.0, 1, 1), (2.0, 3, 2), (2.0, 3, 2), (3.0, 4, 1)]
