@@ -29,3 +29,14 @@ def test_statuses(spark):
     assert (got[1].match_id, got[1].gameMode, got[1].participant_count) == ("m1", "squad", 1)
     assert got[8].match_id == "m8"
     assert got[2].match_id is None
+
+
+def test_every_truncation_of_a_valid_body_is_rejected(spark):
+    cuts = sorted(set(range(1, len(OK_BODY), 7)) | {len(OK_BODY) - 1})
+    rows = [(i, f"landing/steam/2026-02-01/t{i}.json", OK_BODY[:c]) for i, c in enumerate(cuts)]
+    rows.append((len(rows), "landing/steam/2026-02-01/full.json", OK_BODY))
+    df = spark.createDataFrame(rows, "file_id long, path string, body string").selectExpr(
+        "file_id", "path", "current_timestamp() AS arrived_at", "body")
+    got = {r.file_id: r.status for r in payload_status(df).collect()}
+    assert got.pop(len(rows) - 1) == "ok"
+    assert set(got.values()) == {"malformed"}
