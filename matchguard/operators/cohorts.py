@@ -16,7 +16,6 @@ from matchguard.config import STAT_FEATURES
 from matchguard.functions.columns import nan_to_null
 from matchguard.functions.stats import t_two_sided_udf
 from matchguard.operators.ranking import exact_quantiles, quantiles_from_histogram
-from matchguard.session import spread_partitions
 
 LABEL = "banned"
 
@@ -134,25 +133,55 @@ def feature_correlations(pop: DataFrame, features: Sequence[str] = STAT_FEATURES
     """Pearson correlation of every pair of features and the label, over the rows where
     both are present.
 
-    Each row is expanded into one (pair, a, b) entry per pair with both values present
-    and aggregated per pair: a narrow generate feeding a hash aggregate with 136 groups,
-    partially aggregated on the map side, in one pass over the data.
+    Rows are grouped by which columns they have (their null pattern); per pattern one
+    aggregate sums the centred values, their squares and cross products, and keeps each
+    column's range. A pair combines the patterns in which both columns are present, so
+    every row is read once and never expanded, and the pattern table (a handful of rows)
+    is all that is combined. Centring on the column means keeps the sums well
+    conditioned; a column constant on the pair's rows (equal min and max) gives null.
     """
     cols = list(features) + [LABEL]
-    clean = spread_partitions(_clean(pop, cols))
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    entries = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
-                        for i, (a, b) in enumerate(pairs)])
-    long = clean.select(F.inline(entries)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    stats = long.groupBy("pair").agg(
-        F.count("*").alias("n"), F.covar_samp("a", "b").alias("c"),
-        F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb"))
-    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
-                      for i, (a, b) in enumerate(pairs)])
+    clean = _clean(pop, cols)
+    centre = clean.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = {c: float(centre[c]) if centre[c] is not None else 0.0 for c in cols}
+    x = {c: F.col(c) - F.lit(shift[c]) for c in cols}
+    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+               F.lit(0)).alias("_mask")
+    aggs = [F.count("*").alias("_n")]
+    for i, a in enumerate(cols):
+        aggs += [F.sum(x[a]).alias(f"s{i}"), F.min(a).alias(f"lo{i}"), F.max(a).alias(f"hi{i}")]
+        for j in range(i, len(cols)):
+            aggs.append(F.sum(x[a] * x[cols[j]]).alias(f"p{i}_{j}"))
+    patterns = clean.groupBy(mask).agg(*aggs)
+    entries = []
+    for i, a in enumerate(cols):
+        for j in range(i + 1, len(cols)):
+            bits = (1 << i) | (1 << j)
+            entries.append(F.when(
+                F.col("_mask").bitwiseAND(F.lit(bits)) == F.lit(bits),
+                F.struct(F.lit(a).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
+                         F.col("_n").alias("n"), F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
+                         F.col(f"p{i}_{i}").alias("saa"), F.col(f"p{j}_{j}").alias("sbb"),
+                         F.col(f"p{i}_{j}").alias("sab"), F.col(f"lo{i}").alias("lo_a"),
+                         F.col(f"hi{i}").alias("hi_a"), F.col(f"lo{j}").alias("lo_b"),
+                         F.col(f"hi{j}").alias("hi_b"))))
+    names = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
+                      for i, a in enumerate(cols) for b in cols[i + 1:]])
+    per_pattern = patterns.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    combined = per_pattern.groupBy("feature_a", "feature_b").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("saa").alias("saa"),
+        F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+        (F.min("lo_a") == F.max("hi_a")).alias("const_a"), (F.min("lo_b") == F.max("hi_b")).alias("const_b"))
     all_pairs = pop.sparkSession.range(1).select(F.inline(names))
-    r = F.when(F.col("n") >= 2, F.try_divide(F.col("c"), F.col("sa") * F.col("sb")))
-    return all_pairs.join(stats, "pair", "left").select(
-        "feature_a", "feature_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
+    pairs = all_pairs.join(combined, ["feature_a", "feature_b"], "left").withColumn(
+        "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
+    n = F.col("n").cast("double")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    r = F.when((F.col("n") >= 2) & ~F.col("const_a") & ~F.col("const_b"),
+               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    return pairs.select("feature_a", "feature_b", "n", r.alias("r"))
 
 
 QUARTILES = (0.25, 0.5, 0.75)
