@@ -121,21 +121,25 @@ def resolve_players(requests: DataFrame, lookups: DataFrame) -> DataFrame:
     """Map each typed (platform, name) to the lowest matching account id.
 
     Names compare after Unicode NFC normalisation and trimming of surrounding white
-    space on both sides; case and inner spaces count. Candidates are reduced to one id
-    per (platform, name) before the join, so the join's build side is one row per key
-    even when many requests ask for the same popular account.
+    space on both sides; case and inner spaces count. Only distinct names go through the
+    (Python) normaliser: a player looked up or asked for many times is normalised once.
+    Candidates are reduced to one id per (platform, name) before the join, so the join's
+    build side is one row per key even when many requests ask for the same account.
     """
     candidates = (
         profile_items(lookups)
         .where(F.col("playerId").isNotNull() & F.col("name").isNotNull())
+        .select("platform", "name", "playerId").distinct()
         .select("platform", normalize_name(F.col("name")).alias("norm_name"), "playerId")
         .groupBy("platform", "norm_name")
         .agg(F.min("playerId").alias("playerId"))
     )
-    typed = (
-        requests.where(F.col("player_name").isNotNull())
-        .select("request_id", "platform", normalize_name(F.col("player_name")).alias("norm_name"))
+    typed_names = (
+        requests.where(F.col("player_name").isNotNull()).select("platform", "player_name").distinct()
+        .select("platform", "player_name", normalize_name(F.col("player_name")).alias("norm_name"))
     )
+    typed = requests.select("request_id", "platform", "player_name").join(
+        typed_names, ["platform", "player_name"], "inner")
     return typed.join(candidates, ["platform", "norm_name"], "inner").select("request_id", "playerId")
 
 

@@ -64,3 +64,20 @@ def test_first_stored_document_keeps_its_tag(spark):
     assert (row.match_id, row.game_mode, row.user_type, row.doc_count) == ("m1", "squad", "normal", 2)
     parts = matches.match_participants(docs).collect()
     assert len(parts) == 1 and parts[0].playerId == "acc"
+
+
+def test_name_resolution_ignores_spacing_and_normal_form_not_case(spark):
+    import unicodedata
+
+    from matchguard.operators.profiles import resolve_players
+    from matchguard.schemas import ANALYSIS_REQUESTS
+
+    name = "강숲624"  # a made-up Hangul player name
+    item = ("player", "account.b", (name, "Innocent", "steam", None), None)
+    other = ("player", "account.a", ("Ghost", "Innocent", "steam", None), None)
+    lookups = spark.createDataFrame([(1, "steam", T0, "name", name, 200, [item, other])], PLAYER_LOOKUPS)
+    typed = [(1, " \t" + unicodedata.normalize("NFD", name) + "\t "), (2, name), (3, "ghost"),
+             (4, "Ghost "), (5, None), (6, "Nobody")]
+    requests = spark.createDataFrame([(i, "steam", t, T0, "s") for i, t in typed], ANALYSIS_REQUESTS)
+    got = {r.request_id: r.playerId for r in resolve_players(requests, lookups).collect()}
+    assert got == {1: "account.b", 2: "account.b", 4: "account.a"}
