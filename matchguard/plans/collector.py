@@ -142,8 +142,14 @@ def _stored_ids(spark: SparkSession, docs: DataFrame, store_path: str | None) ->
 
 def plan_collector_run(spark: SparkSession, tables_dir: str, platform: str = "kakao",
                        game_mode: str = "squad", user_type: str = "normal",
-                       budget: int = DEFAULT_BUDGET, store_path: str | None = None) -> CollectorRun:
-    """Build every stage of one collector run as DataFrames (nothing runs yet)."""
+                       budget: int = DEFAULT_BUDGET, store_path: str | None = None,
+                       arrivals_path: str | None = None) -> CollectorRun:
+    """Build every stage of one collector run as DataFrames (nothing runs yet).
+
+    ``arrivals_path`` names a match store written by the streaming ingest
+    (``streaming.ingest``); when given, fetchable matches and their documents come from
+    it, already parsed and de-duplicated, instead of parsing every landing payload again.
+    """
     if user_type not in ("normal", "abnormal"):
         raise ValueError("user_type must be 'normal' or 'abnormal'")
     boards = read_table(spark, tables_dir, "leaderboards")
@@ -160,24 +166,38 @@ def plan_collector_run(spark: SparkSession, tables_dir: str, platform: str = "ka
                   .select(F.col("m.id").alias("match_id")).where(F.col("match_id").isNotNull()).distinct())
     pending = candidates.join(_stored_ids(spark, docs, store_path), "match_id", "left_anti")
 
-    # Three narrow columns per valid file, kept for the run: the full payloads are parsed
-    # once here and again only for the files that are stored.
-    valid = (payloads.parse_match_payloads(files).where(F.col("status") == "ok")
-             .select("match_id", "file_id", "arrived_at").persist())
+    arrivals = read_parquet_if_present(spark, arrivals_path)
+    if arrivals is not None:
+        # One row per match at its earliest valid arrival, parsed at ingest.
+        valid = arrivals.select("match_id", "file_id", "arrived_at")
+    else:
+        # Three narrow columns per valid file, kept for the run: the full payloads are
+        # parsed once here and again only for the files that are stored.
+        valid = (payloads.parse_match_payloads(files).where(F.col("status") == "ok")
+                 .select("match_id", "file_id", "arrived_at").persist())
     fetchable = pending.join(valid.select("match_id").distinct(), "match_id", "left_semi")
     chosen = first_n_in_order(fetchable, budget).select("match_id")
     selected = chosen.select(
         "match_id", F.lit(platform).alias("platform"), F.lit(game_mode).alias("game_mode"),
         F.lit(user_type).alias("user_type"))
-    # Each chosen match is stored from its earliest valid arrival; only those (at most
-    # ``budget``) files are parsed again in full.
-    first_arrival = Window.partitionBy("match_id").orderBy("arrived_at", "file_id")
-    chosen_files = (valid.join(chosen, "match_id", "left_semi")
-                    .withColumn("_r", F.row_number().over(first_arrival)).where(F.col("_r") == 1)
-                    .select("file_id"))
-    documents = (
-        payloads.payloads_as_documents(
+    if arrivals is not None:
+        stored = arrivals.join(chosen, "match_id", "left_semi").select(
+            F.col("file_id").alias("doc_id"), F.concat(F.col("match_id"), F.lit(".json")).alias("file_name"),
+            F.col("arrived_at").alias("landed_at"),
+            F.struct(F.col("data.type").alias("type"), F.col("match_id").alias("id"),
+                     F.col("data.attributes").alias("attributes")).alias("data"),
+            "included")
+    else:
+        # Each chosen match is stored from its earliest valid arrival; only those (at
+        # most ``budget``) files are parsed again in full.
+        first_arrival = Window.partitionBy("match_id").orderBy("arrived_at", "file_id")
+        chosen_files = (valid.join(chosen, "match_id", "left_semi")
+                        .withColumn("_r", F.row_number().over(first_arrival)).where(F.col("_r") == 1)
+                        .select("file_id"))
+        stored = payloads.payloads_as_documents(
             payloads.parse_match_payloads(files.join(chosen_files, "file_id", "left_semi")))
+    documents = (
+        stored
         .withColumn("pipeline_settings", F.struct(
             F.lit(platform).alias("platform"), F.lit(game_mode).alias("game_mode"),
             F.lit(user_type).alias("user_type")))
@@ -199,10 +219,12 @@ def store_documents(run: CollectorRun, store_path: str) -> int:
 
 def collect_cohort_matches(spark: SparkSession, tables_dir: str, platform: str = "kakao",
                            game_mode: str = "squad", user_type: str = "normal",
-                           budget: int = DEFAULT_BUDGET, store_path: str | None = None) -> DataFrame:
+                           budget: int = DEFAULT_BUDGET, store_path: str | None = None,
+                           arrivals_path: str | None = None) -> DataFrame:
     """Run the collector once and store its new matches; returns the chosen matches."""
     store_path = store_path or scratch_path(spark, "match-store")
-    run = plan_collector_run(spark, tables_dir, platform, game_mode, user_type, budget, store_path)
+    run = plan_collector_run(spark, tables_dir, platform, game_mode, user_type, budget, store_path,
+                             arrivals_path)
     selected = run.selected.persist()
     selected.count()
     store_documents(run, store_path)

@@ -169,3 +169,18 @@ def test_rejects_table_holds_every_bad_file(spark, small_dir):
     path = os.path.join(tempfile.mkdtemp(prefix="rejects-"), "rejects")
     status = collector.parse_api_documents(spark, small_dir, rejects_path=path)
     assert spark.read.parquet(path).count() == status.where("status <> 'ok'").count()
+
+
+def test_collector_from_ingested_arrivals_matches_parsing(spark, small_dir):
+    from matchguard.streaming import ingest
+
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    ingest.run_ingest(spark, small_dir, f"{root}/store", f"{root}/q", f"{root}/ckpt")
+    parsed = collector.collect_cohort_matches(spark, small_dir, store_path=f"{root}/a")
+    from_store = collector.collect_cohort_matches(spark, small_dir, store_path=f"{root}/b",
+                                                  arrivals_path=f"{root}/store")
+    assert sorted(tuple(r) for r in parsed.collect()) == sorted(tuple(r) for r in from_store.collect())
+    cols = ["doc_id", "file_name", "landed_at", "data", "included"]
+    a = spark.read.parquet(f"{root}/a").select(*cols)
+    b = spark.read.parquet(f"{root}/b").select(*cols)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
