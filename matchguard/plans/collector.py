@@ -233,9 +233,10 @@ def collect_cohort_matches(spark: SparkSession, tables_dir: str, platform: str =
 
 def ingest_counts(spark: SparkSession, tables_dir: str, platform: str = "kakao",
                   game_mode: str = "squad", user_type: str = "normal",
-                  budget: int = DEFAULT_BUDGET) -> DataFrame:
+                  budget: int = DEFAULT_BUDGET, arrivals_path: str | None = None) -> DataFrame:
     """Stage counts of one collector run, as one row."""
-    run = plan_collector_run(spark, tables_dir, platform, game_mode, user_type, budget)
+    run = plan_collector_run(spark, tables_dir, platform, game_mode, user_type, budget,
+                             arrivals_path=arrivals_path)
     counts = {
         "leaderboard_players": run.leaderboard_ids.count(),
         "profiled_players": run.profiled.select("playerId").distinct().count(),
