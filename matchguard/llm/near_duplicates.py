@@ -45,46 +45,72 @@ def shingle_set(content: bytes, size: int = SHINGLE) -> np.ndarray:
 def minwise(shingles: np.ndarray) -> np.ndarray:
     """For each of ``TOKENS`` random orders the set's first shingle, as 32 bits."""
     low = (shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    found = np.empty(TOKENS, dtype=np.uint32)
-    for i, salt in enumerate(SALTS):
-        turned = (low ^ salt) * np.uint32(0x9E3779B1)
+    found = np.full(TOKENS, 0xFFFFFFFF, dtype=np.uint32)
+    for start in range(0, len(low), 1024):
+        turned = low[None, start:start + 1024] ^ SALTS[:, None]
+        turned *= np.uint32(0x9E3779B1)
         turned ^= turned >> np.uint32(15)
-        found[i] = (turned * salt).min()
+        turned *= SALTS[:, None]
+        np.minimum(found, turned.min(axis=1), out=found)
     return found
 
 
+def set_print(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.astype("<u8").tobytes(), digest_size=16).digest()
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, print (equal for equal sets, null for empty ones), tokens, shingles."""
+    """doc_id, n_shingles, print (equal for equal sets, null for empty ones) and minwise tokens."""
     def build(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, content in rows:
             shingles = shingle_set(content)
             if not len(shingles):
-                yield doc_id, 0, None, None, None
-                continue
-            whole = shingles.astype("<u8").tobytes()
-            yield (doc_id, len(shingles), blake2b(whole, digest_size=16).digest(),
-                   minwise(shingles).view(np.int32).tolist(), (shingles >> np.uint64(32)).astype("<u4").tobytes())
+                yield doc_id, 0, None, None
+            else:
+                yield doc_id, len(shingles), set_print(shingles), minwise(shingles).view(np.int32).tolist()
 
     return map_rows(docs, {"doc_id": "doc_id", "content": text_bytes()},
-                    "doc_id bigint, n_shingles bigint, print binary, tokens array<int>, shingles binary", build)
+                    "doc_id bigint, n_shingles bigint, print binary, tokens array<int>", build)
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets share enough of their union."""
-    if 100 * min(len(a), len(b)) < LEAST_PERCENT * max(len(a), len(b)):
-        return False
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared)
+def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, print, shingles) of the documents whose doc_id is in ``wanted``, one row for each set."""
+    def build(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, content in rows:
+            shingles = shingle_set(content)
+            yield doc_id, set_print(shingles), shingles.astype("<u8").tobytes()
+
+    return map_rows(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"),
+                    {"doc_id": "doc_id", "content": text_bytes()}, "doc_id bigint, print binary, shingles binary",
+                    build).dropDuplicates(["doc_id", "print"])
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two of the sets share, from products of their incidence matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    new = np.append(True, values[1:] != values[:-1])
+    column = np.cumsum(new) - 1
+    common = (np.bincount(column) > 1)[column]  # an element that one set has alone is shared by none
+    owner, column = owner[common], np.cumsum(new[common]) - 1
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        at = slice(*np.searchsorted(column, [start, start + 4096]))
+        has = np.zeros((len(sets), 4096), dtype=np.float32)
+        has[owner[at], column[at] - start] = 1
+        shared += has @ has.T
+    return shared
 
 
 def links_of_node(ids: list[int], sets: list[np.ndarray], main: list[bool]) -> Iterator[tuple[int, int]]:
     """Links that join the node's documents into groups; pairs already joined are passed over.
 
-    Two documents that are both marked ``main`` are known to belong together.
+    Documents that are marked ``main`` are known to belong together.
     """
-    order = sorted(range(len(ids)), key=lambda i: len(sets[i]))
+    if len(ids) < 2:
+        return
     group = list(range(len(ids)))
 
     def top(i: int) -> int:
@@ -93,16 +119,16 @@ def links_of_node(ids: list[int], sets: list[np.ndarray], main: list[bool]) -> I
             i = group[i]
         return i
 
-    known = [i for i in order if main[i]]
+    known = [i for i, m in enumerate(main) if m]
     for i in known[1:]:
-        group[top(i)] = top(known[0])
-    for n, i in enumerate(order):
-        for j in order[n + 1:]:
-            if 100 * len(sets[i]) < LEAST_PERCENT * len(sets[j]):
-                break
-            if top(i) != top(j) and alike(sets[i], sets[j]):
-                group[top(i)] = top(j)
-                yield min(ids[i], ids[j]), max(ids[i], ids[j])
+        group[i] = known[0]
+    shared = overlaps(sets)
+    sizes = np.array([len(s) for s in sets])
+    alike = 100 * shared >= LEAST_PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    for i, j in np.argwhere(np.triu(alike, 1)).tolist():
+        if top(i) != top(j):
+            group[top(i)] = top(j)
+            yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
 
 def compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -116,7 +142,7 @@ def compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
             if at != node:
                 yield from links_of_node(ids, held, main)
                 node, ids, held, main = at, [], [], []
-            ids.append(doc_id), held.append(np.frombuffer(shingles, dtype="<u4")), main.append(known)
+            ids.append(doc_id), held.append(np.frombuffer(shingles, dtype="<u8")), main.append(known)
         yield from links_of_node(ids, held, main)
 
     return map_rows(dealt, {c: c for c in ("node", "doc_id", "shingles", "main")}, "a bigint, b bigint",
@@ -124,18 +150,18 @@ def compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def start_nodes(sets: DataFrame) -> DataFrame:
-    """(node, doc_id, tokens) for the first node of each tree."""
+    """(doc_id, node) for the first node of each tree."""
     first = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[t * START + i] for i in range(START)])
                       for t in range(TREES)])
-    return sets.select("doc_id", "tokens", F.explode(first).alias("node"))
+    return sets.select("doc_id", F.explode(first).alias("node"))
 
 
-def branches(members: DataFrame, level: int) -> DataFrame:
+def branches(members: DataFrame, tokens: DataFrame, level: int) -> DataFrame:
     """Each node's documents move on by two tokens that the node selects."""
     spare = TOKENS - TREES * START
     step = [F.xxhash64("node", F.lit(level), F.lit(i)) for i in range(2)]
     token = lambda s: F.element_at("tokens", (F.pmod(s, F.lit(spare)) + F.lit(TREES * START + 1)).cast("int"))
-    return members.select("doc_id", "tokens", F.explode(F.array(
+    return members.join(tokens, "doc_id").select("doc_id", F.explode(F.array(
         *[F.xxhash64("node", s, token(s)) for s in step])).alias("node"))
 
 
@@ -193,45 +219,50 @@ def linked_groups(links: DataFrame) -> DataFrame:
         edges.select(F.col("b"), F.col("b")).distinct())
 
 
-def similarity_links(sets: DataFrame, firsts: DataFrame) -> DataFrame:
+def first_meetings(large: DataFrame) -> DataFrame:
+    """Large nodes (node, doc_id, size) dealt out in parts of bounded size, with one document in every part.
+
+    Comparing these joins the members of a group of copies early on.
+    """
+    parts = F.ceil(F.col("size") / (NODE // 2)).cast("int")
+    shared = (large.groupBy("node").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).alias("least"),
+                                        F.first("size").alias("size"))
+              .select("node", F.col("least.doc_id").alias("doc_id"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
+    dealt = large.select("node", "doc_id", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"))
+    return shared.union(dealt).distinct().select(F.xxhash64("node", "part").alias("node"), "doc_id",
+                                                 F.lit(False).alias("main"))
+
+
+def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes whose documents are not yet all known to belong together."""
+    known = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    nodes = known.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(nodes.where("low < high").select("node"), "node", "left_semi")
+
+
+def similarity_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Links between documents with different sets, enough to connect every group.
 
-    ``firsts`` names one document (doc_id, print) of each distinct set; only these are compared.
+    ``firsts`` has doc_id and tokens of one document for each distinct set; only these are compared.
     """
-    spark = sets.sparkSession
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    groups = spark.createDataFrame([], "doc_id bigint, component bigint")
-    members = start_nodes(sets.select("doc_id", "print", "tokens").join(firsts, ["doc_id", "print"], "left_semi"))
+    members, links, sets, groups = start_nodes(firsts), None, None, None
     for level in range(LEVELS):
-        per_node = members.groupBy("node").agg(F.count("*").alias("size"))
-        sized = members.join(per_node.where("size > 1"), "node").checkpoint()
-        if level == 0:  # few documents share a node with another; only their full sets travel on
-            met = sized.select("doc_id").distinct()
-            sets = (sets.select("doc_id", "print", "shingles").join(firsts, ["doc_id", "print"], "left_semi")
-                    .join(met, "doc_id", "left_semi").dropDuplicates(["doc_id", "print"]).checkpoint())
+        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        sized = members.join(sizes, "node").checkpoint()
+        if sets is None:  # few documents share a node with another; only their full sets travel on
+            sets = full_sets(docs, sized.select("doc_id").distinct()).checkpoint()
         small = sized.where(F.col("size") <= NODE).select("node", "doc_id", F.lit(False).alias("main"))
-        large = sized.where(F.col("size") > NODE).select("node", "doc_id", "tokens")
-        links = links.union(compare_nodes(small, sets)).distinct().checkpoint()
+        found = compare_nodes(small, sets)
+        links = (links.union(found).distinct() if links else found).checkpoint()
+        large = sized.where(F.col("size") > NODE)
         if large.isEmpty():
             return links
-        if level == 0:
-            # A large node's documents first meet a few of their own, which joins groups of copies.
-            part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-            rank = F.ceil(F.col("size") / (NODE // 2)).cast("int")
-            ordered = sized.where(F.col("size") > NODE)
-            pivots = (ordered.groupBy("node").agg(F.min(F.struct(part, "doc_id")).alias("p"), F.first("size").alias("size"))
-                      .select("node", F.col("p.doc_id").alias("doc_id"), F.explode(F.sequence(F.lit(0), rank - 1)).alias("part")))
-            others = ordered.select("node", "doc_id", F.pmod(F.xxhash64("doc_id"), rank).cast("int").alias("part"))
-            met = pivots.union(others).distinct().select(
-                F.xxhash64("node", "part").alias("node"), "doc_id", F.lit(False).alias("main"))
-            links = links.union(compare_nodes(met, sets)).distinct().checkpoint()
-            groups = linked_groups(links)
-        mixed_nodes = (large.join(groups, "doc_id", "left").groupBy("node")
-                       .agg(F.min(F.coalesce("component", "doc_id")).alias("low"),
-                            F.max(F.coalesce("component", "doc_id")).alias("high")).where("low < high"))
-        large = large.join(mixed_nodes.select("node"), "node", "left_semi")
-        members = branches(large, level)
-    return links.union(compare_nodes(blocks_of_large(large, linked_groups(links)), sets)).distinct()
+        if groups is None:
+            links = links.union(compare_nodes(first_meetings(large), sets)).distinct().checkpoint()
+            groups = linked_groups(links).checkpoint()
+        large = unsettled(large.select("node", "doc_id"), groups)
+        members = branches(large, firsts, level)
+    return links.union(compare_nodes(blocks_of_large(large, linked_groups(links)), sets)).distinct().checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -246,8 +277,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = document_sets(docs).checkpoint()
     filled = sets.where("print is not null and doc_id is not null")
     prints = filled.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    firsts = prints.select(F.col("first_id").alias("doc_id"), "print")
-    groups = linked_groups(similarity_links(filled, firsts))
+    firsts = (filled.join(prints.select(F.col("first_id").alias("doc_id"), "print"), ["doc_id", "print"], "left_semi")
+              .dropDuplicates(["doc_id", "print"]).select("doc_id", "tokens").checkpoint())
+    groups = linked_groups(similarity_links(docs, firsts))
     grouped = (sets.select("doc_id", "n_shingles", "print").join(prints, "print", "left")
                .join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
