@@ -39,7 +39,10 @@ SALTS = np.random.default_rng(5).integers(1, 2**32, TOKENS, dtype=np.uint32) | n
 def shingle_set(content: bytes, size: int = SHINGLE) -> np.ndarray:
     """Sorted hashes of the text's distinct shingles; a shorter text is one shingle."""
     hashes = word_hashes(content.lower().split())
-    return np.unique(ngrams(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+    if not len(hashes):
+        return hashes
+    found = np.sort(ngrams(hashes, min(size, len(hashes))))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def minwise(shingles: np.ndarray) -> np.ndarray:
