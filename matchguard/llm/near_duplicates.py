@@ -243,6 +243,19 @@ def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(nodes.where("low < high").select("node"), "node", "left_semi")
 
 
+def node_sizes(members: DataFrame) -> DataFrame:
+    """(node, size) of nodes with two documents or more.
+
+    Trees often bring the same few documents together; of small nodes with the same
+    documents one is left, since comparing them again tells nothing new.
+    """
+    content = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"),
+               F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    nodes = members.groupBy("node").agg(*content).where("size > 1")
+    return (nodes.withColumn("own", F.when(F.col("size") > NODE, F.col("node")))
+            .groupBy("size", "mark", "low", "high", "own").agg(F.min("node").alias("node")).select("node", "size"))
+
+
 def similarity_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Links between documents with different sets, enough to connect every group.
 
@@ -250,8 +263,7 @@ def similarity_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """
     members, links, sets, groups = start_nodes(firsts), None, None, None
     for level in range(LEVELS):
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = members.join(sizes, "node").checkpoint()
+        sized = members.join(node_sizes(members), "node").checkpoint()
         if sets is None:  # few documents share a node with another; only their full sets travel on
             sets = full_sets(docs, sized.select("doc_id").distinct()).checkpoint()
         small = sized.where(F.col("size") <= NODE).select("node", "doc_id", F.lit(False).alias("main"))
