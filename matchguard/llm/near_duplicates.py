@@ -31,7 +31,8 @@ TREES = 14
 START = 2
 #: Minwise tokens kept for each document: those that trees start on, then those for branching.
 TOKENS = TREES * START + 20
-NODE = 128
+#: Documents that a node may have to be compared exhaustively.
+NODE = 1024
 LEVELS = 6
 SALTS = np.random.default_rng(5).integers(1, 2**32, TOKENS, dtype=np.uint32) | np.uint32(1)
 
@@ -77,11 +78,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, print, shingles) of the documents whose doc_id is in ``wanted``, one row for each set."""
+    """(doc_id, print, shingles) of the documents whose doc_id is in ``wanted``, one row for each set.
+
+    Here 32 bits of each shingle's hash do: two sets rarely share one by chance, and then only one.
+    """
     def build(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, content in rows:
             shingles = shingle_set(content)
-            yield doc_id, set_print(shingles), shingles.astype("<u8").tobytes()
+            yield doc_id, set_print(shingles), (shingles >> np.uint64(32)).astype("<u4").tobytes()
 
     return map_rows(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"),
                     {"doc_id": "doc_id", "content": text_bytes()}, "doc_id bigint, print binary, shingles binary",
@@ -108,30 +112,28 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def links_of_node(ids: list[int], sets: list[np.ndarray], main: list[bool]) -> Iterator[tuple[int, int]]:
-    """Links that join the node's documents into groups; pairs already joined are passed over.
+    """Links that join the node's documents into groups, one for each document that is reached.
 
-    Documents that are marked ``main`` are known to belong together.
+    Documents that are marked ``main`` are known to belong together and need none.
     """
     if len(ids) < 2:
         return
-    group = list(range(len(ids)))
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    known = [i for i, m in enumerate(main) if m]
-    for i in known[1:]:
-        group[i] = known[0]
-    shared = overlaps(sets)
     sizes = np.array([len(s) for s in sets])
+    shared = overlaps(sets)
     alike = 100 * shared >= LEAST_PERCENT * (sizes[:, None] + sizes[None, :] - shared)
-    for i, j in np.argwhere(np.triu(alike, 1)).tolist():
-        if top(i) != top(j):
-            group[top(i)] = top(j)
-            yield min(ids[i], ids[j]), max(ids[i], ids[j])
+    known, waiting = np.array(main), np.ones(len(ids), dtype=bool)
+    for start in range(len(ids)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            i = reached.pop()
+            if known[i]:
+                reached += np.flatnonzero(known & waiting).tolist()
+                waiting &= ~known
+            near = np.flatnonzero(alike[i] & waiting).tolist()
+            waiting[near] = False
+            reached += near
+            yield from ((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near)
 
 
 def compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
             if at != node:
                 yield from links_of_node(ids, held, main)
                 node, ids, held, main = at, [], [], []
-            ids.append(doc_id), held.append(np.frombuffer(shingles, dtype="<u8")), main.append(known)
+            ids.append(doc_id), held.append(np.frombuffer(shingles, dtype="<u4")), main.append(known)
         yield from links_of_node(ids, held, main)
 
     return map_rows(dealt, {c: c for c in ("node", "doc_id", "shingles", "main")}, "a bigint, b bigint",
@@ -275,6 +277,7 @@ def similarity_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         if groups is None:
             links = links.union(compare_nodes(first_meetings(large), sets)).distinct().checkpoint()
             groups = linked_groups(links).checkpoint()
+            sets = sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
         large = unsettled(large.select("node", "doc_id"), groups)
         members = branches(large, firsts, level)
     return links.union(compare_nodes(blocks_of_large(large, linked_groups(links)), sets)).distinct().checkpoint()
