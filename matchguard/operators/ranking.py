@@ -70,8 +70,9 @@ def population_percentile(means: DataFrame, population: DataFrame, features: Seq
     values: ``50 * (L + R + [R > L]) / n`` (ties averaged, as in a rank-kind percentile
     of score). Features the population lacks are skipped.
 
-    The means enter the histogram as weight-0 probe rows that carry their key, so the
-    (possibly expensive) plan behind ``means`` is evaluated once.
+    Each distinct mean enters the histogram once, with weight 0, and its percentile is
+    joined back to all who share it. The means are checkpointed first, so the (possibly
+    expensive) plan behind them is evaluated once.
 
     Columns: key, feature, mean, percentile.
     """
@@ -81,19 +82,19 @@ def population_percentile(means: DataFrame, population: DataFrame, features: Seq
         .unpivot([], feats, "feature", "value")
         .where(F.col("value").isNotNull())
         .groupBy("feature", "value").agg(F.count("*").alias("cnt"))
-        .withColumn(key, F.lit(None).cast("string"))
-    )
-    probes = (
-        means.where(F.col("feature").isin(feats) & F.col("mean").isNotNull())
-        .select("feature", F.col("mean").alias("value"), F.lit(0).cast("bigint").alias("cnt"), key)
     )
+    work_root(means.sparkSession)
+    asked = (means.where(F.col("feature").isin(feats) & F.col("mean").isNotNull())
+             .select(key, "feature", F.col("mean").alias("value")).checkpoint())
+    probes = asked.select("feature", "value").distinct().withColumn("cnt", F.lit(0).cast("bigint"))
     cum = running_totals(pop_hist.unionByName(probes), ["feature"], "value", ["cnt"])
     sizes = pop_hist.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    ranked = cum.where(F.col(key).isNotNull()).join(F.broadcast(sizes), "feature", "inner")
+    ranked = cum.where(F.col("cnt") == 0).join(F.broadcast(sizes), "feature", "inner")
     below = F.col("cum_cnt") - F.col("tie_cnt")
     upto = F.col("cum_cnt")
     pct = F.lit(50.0) * (below + upto + F.when(upto > below, 1).otherwise(0)) / F.col("n")
-    return ranked.select(key, "feature", F.col("value").alias("mean"), pct.alias("percentile"))
+    ranks = ranked.select("feature", "value", pct.alias("percentile"))
+    return asked.join(ranks, ["feature", "value"]).select(key, "feature", F.col("value").alias("mean"), "percentile")
 
 
 def quantiles_from_histogram(hist: DataFrame, groups: Sequence[str], value: str,

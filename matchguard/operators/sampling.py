@@ -17,6 +17,10 @@ from matchguard.config import CV_FOLDS, DEFAULT_SEED, TEST_SHARE
 from matchguard.functions.columns import uniform
 
 
+#: Buckets that rows are ranked in. The ranks depend on it, so it is no cluster setting.
+RANK_BUCKETS = 512
+
+
 def train_test_split(df: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED,
                      test_share: float = TEST_SHARE) -> DataFrame:
     """Adds ``part``: 'test' with probability ``test_share``, else 'train' (unstratified)."""
@@ -25,7 +29,7 @@ def train_test_split(df: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEE
 
 
 def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, purpose: str,
-              groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+              groups: Sequence[str] = (), buckets: int = RANK_BUCKETS) -> DataFrame:
     """Adds ``_rank``: 0, 1, 2, ... within each group, in a fixed pseudo-random order.
 
     The order is a hash of (seed, purpose, key). The rank is computed without a global
@@ -34,10 +38,8 @@ def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, purpose: str,
     rows that is broadcast.
     """
     keys, groups = list(keys), list(groups)
-    spark = df.sparkSession
-    nb = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[F.col(c) for c in keys])
-    hashed = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(nb))})
+    hashed = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
     sizes = hashed.groupBy(*groups, "_b").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
@@ -48,7 +50,7 @@ def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, purpose: str,
 
 
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str = "banned", k: int = CV_FOLDS,
-                     seed: int = DEFAULT_SEED, buckets: int | None = None) -> DataFrame:
+                     seed: int = DEFAULT_SEED, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Adds ``fold`` in 0..k-1 so that each class is spread over the folds as evenly as
     possible (fold sizes within a class differ by at most one row): the fold is the
     row's rank within its class, in a fixed pseudo-random order, modulo k."""

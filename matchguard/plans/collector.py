@@ -10,6 +10,7 @@ plan; the stage counts come from the same plan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from matchguard.sources import payloads
 from matchguard.sources.tables import read_table
 
 DEFAULT_BUDGET = 50
+DEFAULT_RUN = "first"
 
 
 def leaderboard_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,10 +134,12 @@ class CollectorRun:
     documents: DataFrame
 
 
-def _stored_ids(spark: SparkSession, docs: DataFrame, store_path: str | None) -> DataFrame:
+def _stored_ids(spark: SparkSession, docs: DataFrame, store_path: str | None, run_id: str) -> DataFrame:
+    """Matches stored before the run; what the run itself has stored is still its own to choose."""
     stored = matches.stored_match_ids(docs)
     extra = read_parquet_if_present(spark, store_path)
     if extra is not None:
+        extra = extra.where(F.col("run_id").cast("string") != run_id)
         stored = stored.unionByName(matches.stored_match_ids(extra.select("data", "file_name"))).distinct()
     return stored
 
@@ -143,7 +147,7 @@ def _stored_ids(spark: SparkSession, docs: DataFrame, store_path: str | None) ->
 def plan_collector_run(spark: SparkSession, tables_dir: str, platform: str = "kakao",
                        game_mode: str = "squad", user_type: str = "normal",
                        budget: int = DEFAULT_BUDGET, store_path: str | None = None,
-                       arrivals_path: str | None = None) -> CollectorRun:
+                       arrivals_path: str | None = None, run_id: str = DEFAULT_RUN) -> CollectorRun:
     """Build every stage of one collector run as DataFrames (nothing runs yet).
 
     ``arrivals_path`` names a match store written by the streaming ingest
@@ -164,11 +168,12 @@ def plan_collector_run(spark: SparkSession, tables_dir: str, platform: str = "ka
     cohort = profiled.where(profiles.is_banned() == F.lit(user_type == "abnormal"))
     candidates = (cohort.select(F.explode("matches").alias("m"))
                   .select(F.col("m.id").alias("match_id")).where(F.col("match_id").isNotNull()).distinct())
-    pending = candidates.join(_stored_ids(spark, docs, store_path), "match_id", "left_anti")
+    pending = candidates.join(_stored_ids(spark, docs, store_path, run_id), "match_id", "left_anti")
 
     arrivals = read_parquet_if_present(spark, arrivals_path)
     if arrivals is not None:
         # One row per match at its earliest valid arrival, parsed at ingest.
+        arrivals = payloads.earliest_arrivals(arrivals)
         valid = arrivals.select("match_id", "file_id", "arrived_at")
     else:
         # Three narrow columns per valid file, kept for the run: the full payloads are
@@ -202,17 +207,18 @@ def plan_collector_run(spark: SparkSession, tables_dir: str, platform: str = "ka
             F.lit(platform).alias("platform"), F.lit(game_mode).alias("game_mode"),
             F.lit(user_type).alias("user_type")))
         .withColumns({"platform": F.lit(platform), "game_mode": F.lit(game_mode),
-                      "user_type": F.lit(user_type)})
+                      "user_type": F.lit(user_type), "run_id": F.lit(run_id)})
     )
     return CollectorRun(board_ids, profiled, cohort, candidates, pending, selected, documents)
 
 
 def store_documents(run: CollectorRun, store_path: str) -> int:
-    """Append the run's new documents to the store, partitioned by the run's tag."""
+    """Write the run's documents to its own partition of the store, which a rerun replaces."""
     docs = run.documents.persist()
     n = docs.count()
     if n:
-        docs.write.mode("append").partitionBy("platform", "game_mode", "user_type").parquet(store_path)
+        (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("platform", "game_mode", "user_type", "run_id").parquet(store_path))
     docs.unpersist()
     return n
 
@@ -220,11 +226,15 @@ def store_documents(run: CollectorRun, store_path: str) -> int:
 def collect_cohort_matches(spark: SparkSession, tables_dir: str, platform: str = "kakao",
                            game_mode: str = "squad", user_type: str = "normal",
                            budget: int = DEFAULT_BUDGET, store_path: str | None = None,
-                           arrivals_path: str | None = None) -> DataFrame:
-    """Run the collector once and store its new matches; returns the chosen matches."""
+                           arrivals_path: str | None = None, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Run the collector once and store its new matches; returns the chosen matches.
+
+    Running the same ``run_id`` again chooses and stores the same matches; a new one takes
+    the next.
+    """
     store_path = store_path or scratch_path(spark, "match-store")
     run = plan_collector_run(spark, tables_dir, platform, game_mode, user_type, budget, store_path,
-                             arrivals_path)
+                             arrivals_path, run_id)
     selected = run.selected.persist()
     selected.count()
     store_documents(run, store_path)
@@ -237,15 +247,17 @@ def ingest_counts(spark: SparkSession, tables_dir: str, platform: str = "kakao",
     """Stage counts of one collector run, as one row."""
     run = plan_collector_run(spark, tables_dir, platform, game_mode, user_type, budget,
                              arrivals_path=arrivals_path)
-    counts = {
-        "leaderboard_players": run.leaderboard_ids.count(),
-        "profiled_players": run.profiled.select("playerId").distinct().count(),
-        "cohort_players": run.cohort.select("playerId").distinct().count(),
-        "distinct_matches": run.candidates.count(),
-        "pending_matches": run.pending.count(),
-        "stored": run.selected.count(),
+    stages = {
+        "leaderboard_players": run.leaderboard_ids,
+        "profiled_players": run.profiled.select("playerId").distinct(),
+        "cohort_players": run.cohort.select("playerId").distinct(),
+        "distinct_matches": run.candidates,
+        "pending_matches": run.pending,
+        "stored": run.selected,
     }
-    return spark.createDataFrame([counts], ", ".join(f"{k} bigint" for k in counts))
+    counted = reduce(DataFrame.union, [df.agg(F.lit(name).alias("stage"), F.count("*").alias("n"))
+                                       for name, df in stages.items()])
+    return counted.agg(*[F.max(F.when(F.col("stage") == name, F.col("n"))).alias(name) for name in stages])
 
 
 def ban_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +297,9 @@ def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     had already arrived validly earlier (arrived_at, then file_id).
     """
     parsed = payloads.parse_match_payloads(read_table(spark, tables_dir, "match_files"))
-    first = Window.partitionBy("match_id").orderBy("arrived_at", "file_id")
+    # Files without a match stand alone, each under its own id.
+    match = F.coalesce("match_id", F.concat(F.lit("file "), F.col("file_id")))
+    first = Window.partitionBy(match).orderBy("arrived_at", "file_id")
     ranked = parsed.select(
         F.element_at(F.split("path", "/"), 2).alias("platform"), F.to_date("arrived_at").alias("day"),
         "status", "match_id", "arrived_at", "file_id",

@@ -10,6 +10,7 @@ training set at its natural size at any class ratio.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from matchguard.config import DEFAULT_SEED, RANK_FEATURES, SERVING_FEATURES
 from matchguard.functions.columns import all_present
 from matchguard.operators import sampling, training
-from matchguard.session import scratch_path, spread_partitions, work_root
+from matchguard.session import path_exists, scratch_path, work_root
 from matchguard.sources.tables import read_table
 
 # Settings of the boosted trees the analyzer serves.
@@ -31,6 +32,10 @@ GBT_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate
 RF_SETTINGS = {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "sqrt", "subsamplingRate": 1.0}
 
 
+#: Most rows in a partition that classifiers are fitted on, and the least number of partitions.
+FIT_ROWS, FIT_PARTITIONS = 100_000, 8
+
+
 def _prepare_stage(features: Sequence[str], invert_ranks: bool) -> tuple[list, list[str]]:
     if not invert_ranks:
         return [], list(features)
@@ -89,6 +94,15 @@ def serving_split(spark: SparkSession, tables_dir: str, features: Sequence[str]
     return sampling.train_test_split(complete, ["row_id"], seed)
 
 
+def fixed_partitions(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt out by key into sorted partitions, whose number follows from the row count.
+
+    Trees draw their samples by partition, so the fitted model depends on the rows alone
+    and not on how many cores or input files there are.
+    """
+    return rows.repartition(max(FIT_PARTITIONS, -(-rows.count() // FIT_ROWS)), key).sortWithinPartitions(key)
+
+
 def fit_serving_model(spark: SparkSession, tables_dir: str, kind: str,
                       seed: int = DEFAULT_SEED) -> tuple[PipelineModel, DataFrame, str]:
     """Fit one serving classifier on the rebalanced training part of the population.
@@ -97,7 +111,7 @@ def fit_serving_model(spark: SparkSession, tables_dir: str, kind: str,
     """
     split = serving_split(spark, tables_dir, seed=seed).persist()
     train = sampling.oversample_minority(split.where(F.col("part") == "train"), ["row_id"], seed=seed)
-    model = classifier_pipeline(kind, SERVING_FEATURES, seed=seed).fit(spread_partitions(train))
+    model = classifier_pipeline(kind, SERVING_FEATURES, seed=seed).fit(fixed_partitions(train, "row_id"))
     path = save_model(model, scratch_path(spark, f"model-{kind}"))
     return model, split.where(F.col("part") == "test"), path
 
@@ -144,9 +158,7 @@ def score_history(history: DataFrame, models: Mapping[str, PipelineModel],
 
 def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where this session keeps the serving models fitted on one tables folder."""
-    import xxhash
-
-    return f"{work_root(spark)}/serving-models/{xxhash.xxh64_hexdigest(tables_dir.rstrip('/'))}"
+    return f"{work_root(spark)}/serving-models/{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def serving_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
@@ -158,13 +170,9 @@ def serving_models(spark: SparkSession, tables_dir: str, model_dir: str | None =
     out = {}
     for kind in kinds:
         path = f"{model_dir}/{kind}"
-        try:
-            out[kind] = load_model(path)
-            continue
-        except Exception:
-            pass
-        model, _, _ = fit_serving_model(spark, tables_dir, kind)
-        save_model(model, path)
+        if not path_exists(spark, path):
+            model, _, _ = fit_serving_model(spark, tables_dir, kind)
+            save_model(model, path)
         out[kind] = load_model(path)
     return out
 

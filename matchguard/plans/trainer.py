@@ -10,8 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-
-import xxhash
+from hashlib import sha256
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
@@ -95,9 +94,9 @@ def prepare_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _balance(rows: DataFrame, weight: str | None = None) -> DataFrame:
     w = F.col(weight) if weight else F.lit(1)
-    agg = rows.agg(F.sum(w).cast("bigint").alias("total"),
-                   F.sum(F.when(F.col("banned") == 0, w).otherwise(0)).cast("bigint").alias("normal"),
-                   F.sum(F.when(F.col("banned") == 1, w).otherwise(0)).cast("bigint").alias("banned"))
+    agg = rows.agg(F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("total"),
+                   F.coalesce(F.sum(F.when(F.col("banned") == 0, w).otherwise(0)), F.lit(0)).cast("bigint").alias("normal"),
+                   F.coalesce(F.sum(F.when(F.col("banned") == 1, w).otherwise(0)), F.lit(0)).cast("bigint").alias("banned"))
     return agg.select("total", "normal", "banned",
                       F.try_divide(F.col("normal").cast("double"), F.col("banned").cast("double")).alias("ratio"))
 
@@ -164,7 +163,7 @@ def grid_settings(grid: dict = GRID) -> list[dict]:
 def draw_settings(n: int = SEARCH_SIZE, seed: int = DEFAULT_SEED, grid: dict = GRID) -> list[dict]:
     """``n`` distinct grid settings, a fixed function of the seed."""
     def key(s: dict) -> int:
-        return xxhash.xxh64_intdigest(f"{seed}:search:{sorted(s.items())}")
+        return sha256(f"{seed}:search:{sorted(s.items())}".encode()).hexdigest()
     return sorted(grid_settings(grid), key=key)[:n]
 
 

@@ -81,12 +81,10 @@ MATCH_PAYLOAD = StructType([
     StructField("_corrupt_record", StringType()),
 ])
 
-# Shape-only view of a payload: every top-level value as raw JSON text, so that a
-# syntactically valid object always parses whatever its member types are.
+# Shape-only view of a payload: an object and an array, whatever their members are.
 PAYLOAD_SHAPE = StructType([
-    StructField("data", StringType()),
-    StructField("included", StringType()),
-    StructField("errors", StringType()),
+    StructField("data", StructType([StructField("type", StringType())])),
+    StructField("included", ArrayType(StringType())),
     StructField("_corrupt_record", StringType()),
 ])
 

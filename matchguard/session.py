@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,16 +41,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Repartition a frame that has fewer partitions than the cluster has cores.
-
-    Used before expensive per-row work (row expansion, model fits) so that every core
-    takes part; a frame that is already spread is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables of this session."""
     sc = spark.sparkContext
@@ -78,14 +69,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, on any file system that Spark reads."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def read_parquet_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The Parquet dataset at ``path`` (any file system scheme), or None when the path
-    does not exist or holds no data yet."""
-    if not path:
+    """The Parquet dataset at ``path``, or None when the path does not exist or holds no
+    data yet. Any other failure is raised: a store that cannot be read is not an empty one."""
+    if not path or not path_exists(spark, path):
         return None
     try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise

@@ -1,14 +1,12 @@
 """Raw match payloads (API response bodies) to typed rows, with a status per file.
 
-A payload is parsed once with the declared schema in permissive mode. Only bodies that
-fail that parse (truncated text, members of an unexpected type, non-object JSON) are
-parsed again, shape-only, to tell valid-but-unusable JSON from broken text; the typed
-parse keeps NaN tokens and non-ASCII text.
+The status depends on completeness and the top-level shape alone. The typed parse is
+permissive: it keeps NaN tokens, non-ASCII text and every field that has its expected type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchguard.schemas import MATCH_PAYLOAD, PAYLOAD_SHAPE
@@ -22,33 +20,41 @@ def file_match_id(path: str = "path"):
     return F.regexp_replace(F.regexp_extract(F.col(path), r"([^/]*)$", 1), r"\.json$", "")
 
 
+def is_one_json_value(body: str = "body") -> Column:
+    """Whether a text is one complete JSON value and nothing else.
+
+    The JSON reader stops after the first value, so the text is read once as an array's
+    only element and once as an object's member: whatever could end one of them early is
+    an error in the other.
+    """
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    member = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string, _corrupt_record string", _OPTIONS)
+    return F.coalesce((F.size(alone) == 1) & member["_corrupt_record"].isNull(), F.lit(False))
+
+
 def parse_match_payloads(files: DataFrame) -> DataFrame:
     """Adds ``status`` and the typed ``payload`` to each match file row.
 
     status, first rule that applies: 'empty' (null or only white space), 'malformed'
-    (not JSON), 'error_payload' (an object with 'errors' and no 'data'), 'missing_key'
-    (not an object with an object 'data' and an array 'included'), else 'ok'.
-    Also adds match_id, gameMode, created_at and participant_count, null unless ok.
+    (not one complete JSON value), 'error_payload' (an object with a member 'errors' and
+    none called 'data'), 'missing_key' (not an object with an object 'data' and an array
+    'included'), else 'ok'. A field of an unexpected type is null in the typed payload
+    and changes no status. Also adds match_id, gameMode, created_at and
+    participant_count, null unless ok.
     """
     body = F.col("body")
-    typed = files.withColumn("payload", F.from_json(body, MATCH_PAYLOAD, _OPTIONS))
     blank = body.isNull() | body.rlike(r"^\s*$")
-    typed_ok = F.col("payload").isNotNull() & F.col("payload._corrupt_record").isNull()
-    shaped = typed.withColumn(
-        "_shape", F.when(~blank & ~typed_ok, F.from_json(body, PAYLOAD_SHAPE, _OPTIONS)))
-    shape_ok = F.col("_shape").isNotNull() & F.col("_shape._corrupt_record").isNull()
-    errors_only_typed = F.col("payload.errors").isNotNull() & F.col("payload.data").isNull()
-    errors_only_shape = F.col("_shape.errors").isNotNull() & F.col("_shape.data").isNull()
+    shape = F.from_json(body, PAYLOAD_SHAPE, _OPTIONS)
+    members = F.map_keys(F.from_json(body, "map<string,string>"))
+    shaped = files.withColumns({"payload": F.from_json(body, MATCH_PAYLOAD, _OPTIONS), "_shape": shape})
+    usable = (F.col("_shape._corrupt_record").isNull() & F.col("_shape.data").isNotNull()
+              & F.col("_shape.included").isNotNull())
     status = (
         F.when(blank, F.lit("empty"))
-        .when(typed_ok & errors_only_typed, F.lit("error_payload"))
-        .when(typed_ok & (F.col("payload.data").isNull() | F.col("payload.included").isNull()),
-              F.lit("missing_key"))
-        .when(typed_ok, F.lit("ok"))
-        .when(shape_ok & errors_only_shape, F.lit("error_payload"))
-        .when(shape_ok, F.lit("missing_key"))
-        .when(F.try_parse_json(body).isNotNull(), F.lit("missing_key"))
-        .otherwise(F.lit("malformed"))
+        .when(~is_one_json_value(), F.lit("malformed"))
+        .when(usable, F.lit("ok"))
+        .when(F.array_contains(members, "errors") & ~F.array_contains(members, "data"), F.lit("error_payload"))
+        .otherwise(F.lit("missing_key"))
     )
     with_status = shaped.withColumn("status", status).drop("_shape")
     ok = F.col("status") == "ok"
@@ -61,6 +67,13 @@ def parse_match_payloads(files: DataFrame) -> DataFrame:
     })
 
 
+def earliest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The rows of each match's earliest arrival (arrived_at, then file_id)."""
+    arrival = F.struct("arrived_at", "file_id")
+    first = F.min(arrival).over(Window.partitionBy("match_id"))
+    return arrivals.withColumn("_first", first).where(F.col("_first") == arrival).drop("_first")
+
+
 def payload_status(files: DataFrame) -> DataFrame:
     """One classified row per file: file_id, status, match_id, gameMode, created_at,
     participant_count."""

@@ -1,16 +1,17 @@
 """Incremental ingest of raw match payloads into the match store.
 
 Each micro-batch is parsed with the payload schema; bad files go to a quarantine table
-with their status, and each valid match is stored once, from its earliest valid arrival.
-The store itself is the de-duplication state (an anti-join against it), so state never
-grows beyond the data kept anyway, and no watermark can drop a late match. Every batch
+with their status, and each valid match counts from its earliest valid arrival. The store
+itself is the de-duplication state, so state never grows beyond the data kept anyway, and
+no watermark can drop a late match. An arrival is stored if no earlier one is; readers of
+the store take the earliest, so the order in which files land does not matter. Every batch
 writes to its own ``batch=<id>`` folder in overwrite mode and ignores that folder when
 checking what is stored, so a batch replayed after a failure rewrites the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchguard.operators.matches import stored_match_ids
@@ -20,7 +21,8 @@ from matchguard.sources.tables import read_table
 from matchguard.streaming.sources import match_file_stream
 
 
-def _existing(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
+def existing_batches(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
+    """What other batches have written to ``path``, or None."""
     found = read_parquet_if_present(spark, path)
     if found is None or "batch" not in found.columns:
         return None
@@ -29,9 +31,16 @@ def _existing(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame |
 
 def earliest_valid(parsed: DataFrame) -> DataFrame:
     """The earliest valid arrival (arrived_at, then file_id) of each match."""
-    w = Window.partitionBy("match_id").orderBy("arrived_at", "file_id")
-    return (parsed.where(F.col("status") == "ok").withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") == 1).drop("_r"))
+    return payloads.earliest_arrivals(parsed.where(F.col("status") == "ok"))
+
+
+def not_after_stored(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The arrivals of matches that no stored arrival precedes."""
+    if stored is None:
+        return arrivals
+    first = stored.groupBy("match_id").agg(F.min(F.struct("arrived_at", "file_id")).alias("_stored"))
+    return (arrivals.join(first, "match_id", "left")
+            .where(F.col("_stored").isNull() | (F.struct("arrived_at", "file_id") < F.col("_stored"))).drop("_stored"))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, docs: DataFrame, store: str, quarantine: str) -> None:
@@ -40,11 +49,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, docs: DataFrame, store: str, q
     parsed = payloads.parse_match_payloads(batch).persist()
     (parsed.where(F.col("status") != "ok").select("file_id", "path", "arrived_at", "status")
      .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-    known = stored_match_ids(docs)
-    earlier = _existing(spark, store, batch_id)
-    if earlier is not None:
-        known = known.unionByName(earlier.select("match_id"))
-    fresh = earliest_valid(parsed).join(known, "match_id", "left_anti")
+    unknown = earliest_valid(parsed).join(stored_match_ids(docs), "match_id", "left_anti")
+    fresh = not_after_stored(unknown, existing_batches(spark, store, batch_id))
     fresh.select(
         "match_id", "file_id", "arrived_at", "gameMode", "participant_count",
         F.col("payload.data").alias("data"), F.col("payload.included").alias("included"),
@@ -65,8 +71,8 @@ def run_ingest(spark: SparkSession, tables_dir: str, store: str, quarantine: str
 
 
 def stored_matches(spark: SparkSession, store: str) -> DataFrame:
-    """Rows of the store: match_id, file_id, arrived_at, gameMode, participant_count."""
-    return spark.read.parquet(store).select("match_id", "file_id", "arrived_at", "gameMode", "participant_count")
+    """One row a match, from its earliest arrival: match_id, file_id, arrived_at, gameMode, participant_count."""
+    return payloads.earliest_arrivals(spark.read.parquet(store)).select("match_id", "file_id", "arrived_at", "gameMode", "participant_count")
 
 
 def ingest_match_files(spark: SparkSession, tables_dir: str) -> DataFrame:

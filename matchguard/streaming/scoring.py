@@ -1,11 +1,11 @@
 """Scoring on arrival and running per-player risk summaries.
 
-``score_on_arrival`` scores each newly arrived match once (the scored table is its own
+``score_on_arrival`` scores each newly arrived match (the scored table is its own
 de-duplication state, as in ingest) with any scorer that adds probability columns, for
 example a reloaded ``PipelineModel``; no retraining happens. ``summarize_scored_stream``
-reads the scored table as a stream and keeps one row of running sums per player in the
-streaming state store; the state is bounded by the number of players, not by time, and
-decimal sums make the result independent of batch split and order.
+reads the scored table as a stream to learn which players have changed, and works out
+their summaries anew from the table. Nothing is added up across triggers, so a replayed
+batch or an earlier arrival that comes late leaves every summary right.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from matchguard.functions.columns import nan_to_null
 from matchguard.operators.matches import activity_filter, game_mode_filter, participant_stats
 from matchguard.operators.risk import risk_tier
 from matchguard.sources import payloads
-from matchguard.session import read_parquet_if_present
-from matchguard.streaming.ingest import earliest_valid
+from matchguard.streaming.ingest import earliest_valid, existing_batches, not_after_stored
 from matchguard.streaming.sources import match_file_stream
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -29,28 +28,19 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 def arriving_participants(parsed: DataFrame) -> DataFrame:
     """Eligible participant rows of valid payloads: model game modes, real activity."""
-    rows = parsed.select("match_id", "gameMode", F.inline(participant_stats(F.col("payload.included"))))
-    rows = rows.select("match_id", "gameMode", "playerId",
+    rows = parsed.select("match_id", "arrived_at", "file_id", "gameMode", F.inline(participant_stats(F.col("payload.included"))))
+    rows = rows.select("match_id", "arrived_at", "file_id", "gameMode", "playerId",
                        *[nan_to_null(f).alias(f) if f in ("damageDealt", "longestKill", "rideDistance", "walkDistance")
                          else F.col(f) for f in STAT_FEATURES])
     return activity_filter(game_mode_filter(rows, MODEL_GAME_MODES), MIN_DAMAGE, MIN_SURVIVAL_SECONDS)
 
 
-def _scored_before(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
-    found = read_parquet_if_present(spark, path)
-    if found is None or "batch" not in found.columns:
-        return None
-    return found.where(F.col("batch") != exclude_batch).select("match_id").distinct()
-
-
 def score_batch(batch: DataFrame, batch_id: int, scorer: Scorer, scores: Mapping[str, str], out: str) -> None:
     spark = batch.sparkSession
     firsts = earliest_valid(payloads.parse_match_payloads(batch))
-    earlier = _scored_before(spark, out, batch_id)
-    if earlier is not None:
-        firsts = firsts.join(earlier, "match_id", "left_anti")
+    firsts = not_after_stored(firsts, existing_batches(spark, out, batch_id))
     scored = scorer(arriving_participants(firsts))
-    scored.select("match_id", "playerId", *scores.values(),
+    scored.select("match_id", "arrived_at", "file_id", "playerId", *scores.values(),
                   *[risk_tier(c).alias(f"tier_{m}") for m, c in scores.items()]
                   ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
@@ -66,7 +56,8 @@ def score_on_arrival(spark: SparkSession, tables_dir: str, scorer: Scorer, score
 
 
 def scored_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch")
+    """Scored participants of every match, from its earliest arrival."""
+    return payloads.earliest_arrivals(spark.read.parquet(out)).drop("batch", "arrived_at", "file_id")
 
 
 def summary_from_sums(sums: DataFrame, models: Mapping[str, str]) -> DataFrame:
@@ -93,27 +84,31 @@ def running_sums(rows: DataFrame, models: Mapping[str, str]) -> DataFrame:
 
 def summarize_scored_stream(spark: SparkSession, scored_path: str, schema, models: Mapping[str, str],
                             summary: str, checkpoint: str) -> None:
-    """Fold every new scored row into the per-player summary table, then stop.
+    """Bring the summary table up to date with every new scored row, then stop.
 
-    The running sums live in the streaming state store (one row per player). Each
-    trigger writes only the players whose sums changed, in update mode, to its own
-    ``batch=<id>`` folder (overwritten if the trigger is replayed); ``current_summary``
-    reads the newest row of every player.
+    A trigger takes the players of all matches it has news of, also those that only an
+    arrival now superseded had, and writes their new summaries to its own ``batch=<id>``
+    folder (overwritten if the trigger is replayed). ``current_summary`` reads the newest
+    row of every player.
     """
     stream = spark.readStream.schema(schema).parquet(scored_path)
-    sums = running_sums(stream, models)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        summary_from_sums(df, models).write.mode("overwrite").parquet(f"{summary}/batch={batch_id}")
+    def write(news: DataFrame, batch_id: int) -> None:
+        table = news.sparkSession.read.parquet(scored_path)
+        players = (table.join(news.select("match_id").distinct(), "match_id", "left_semi")
+                   .select("playerId").distinct())
+        rows = scored_rows(news.sparkSession, scored_path).join(players, "playerId", "left_semi")
+        (players.join(summary_from_sums(running_sums(rows, models), models), "playerId", "left")
+         .fillna(0, ["match_count"]).write.mode("overwrite").parquet(f"{summary}/batch={batch_id}"))
 
-    query = (sums.writeStream.outputMode("update").foreachBatch(write)
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_summary(spark: SparkSession, summary: str) -> DataFrame:
-    """Each player's newest summary row (the highest batch that changed it)."""
+    """Each player's newest summary row; players left without a match have none."""
     rows = spark.read.parquet(summary)
     cols = [c for c in rows.columns if c not in ("playerId", "batch")]
     latest = rows.groupBy("playerId").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s"))
-    return latest.select("playerId", *[F.col(f"_s.{c}").alias(c) for c in cols])
+    return latest.select("playerId", *[F.col(f"_s.{c}").alias(c) for c in cols]).where(F.col("match_count") > 0)

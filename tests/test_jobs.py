@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchguard.config import SERVING_FEATURES
 from matchguard.operators import evaluation
 from matchguard.plans import collector, models, reports, trainer
+from matchguard.sources import files
 
 
 def test_model_roundtrip_scores_identically(spark, small_dir):
@@ -24,16 +26,30 @@ def test_boosted_trees_beat_chance(spark, small_dir):
 
 def test_collector_rerun_stores_nothing_new(spark, small_dir):
     store = os.path.join(tempfile.mkdtemp(prefix="store-"), "matches")
-    first = collector.collect_cohort_matches(spark, small_dir, store_path=store)
-    stored = spark.read.parquet(store)
-    assert stored.count() == first.count()
-    assert stored.select("data.id").distinct().count() == stored.count()
-    second = collector.collect_cohort_matches(spark, small_dir, store_path=store)
-    assert second.count() == 0 or set(r.match_id for r in second.collect()).isdisjoint(
-        r.match_id for r in first.collect())
+    collect = lambda run: {r.match_id for r in collector.collect_cohort_matches(
+        spark, small_dir, store_path=store, budget=1, run_id=run).collect()}
+    stored = lambda: sorted(r[0] for r in spark.read.parquet(store).select("data.id").collect())
+    first = collect("a")
+    assert stored() == sorted(first) and len(first) == 1
+    assert collect("a") == first and stored() == sorted(first)
+    following = collect("b")
+    assert following and following.isdisjoint(first) and stored() == sorted(first | following)
     assert set(os.listdir(store)) >= {"platform=kakao"}
 
 
+def test_unreadable_store_is_an_error(spark, small_dir):
+    broken = tempfile.mkdtemp(prefix="broken-")
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("not a Parquet file")
+    with pytest.raises(Exception):
+        collector.collect_cohort_matches(spark, small_dir, store_path=broken).count()
+
+
+def test_class_balance_without_rows(spark):
+    empty = spark.createDataFrame([], "banned int")
+    assert tuple(trainer._balance(empty).first()) == (0, 0, 0, None)
+
+
 def test_ingest_counts_laws(spark, small_dir):
     c = collector.ingest_counts(spark, small_dir).first()
     assert c.stored <= min(50, c.pending_matches)
@@ -44,7 +60,20 @@ def test_population_csv_round_trip(spark, small_dir):
     back = reports.read_population_csv(spark, small_dir)
     orig = spark.read.parquet(os.path.join(small_dir, "population.parquet"))
     assert back.count() == orig.count()
-    assert back.exceptAll(orig).where(~F.isnan("damageDealt")).count() == 0
+    assert back.exceptAll(orig.select(back.columns)).count() == 0
+
+
+def test_csv_keeps_every_text(spark):
+    texts = [" outer ", "", None, 'a "quote"', "two\nlines", "back\\slash", "comma, tab\t", "\\", '"', "\r\n", "é"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    path = files.write_csv(df, os.path.join(tempfile.mkdtemp(prefix="csv-"), "t"), null=r"\N")
+    assert [r.text for r in files.read_csv(spark, path, df.schema, null=r"\N").orderBy("i").collect()] == texts
+
+
+def test_fits_do_not_depend_on_input_partitions(spark):
+    rows = spark.range(3000).selectExpr("id AS row_id", "id % 7 AS x", "cast(id % 7 > 3 OR id % 11 = 0 AS int) AS banned")
+    parts = [[tuple(r) for r in models.fixed_partitions(rows.repartition(n), "row_id").collect()] for n in (3, 8)]
+    assert parts[0] == parts[1]
 
 
 def test_rebalanced_split_keeps_test_rows_out(spark, small_dir):
@@ -138,7 +167,7 @@ def test_collector_rerun_under_the_session_work_folder(spark, small_dir):
     first = collector.collect_cohort_matches(spark, small_dir, store_path=store).count()
     again = collector.collect_cohort_matches(spark, small_dir, store_path=store)
     ids = spark.read.parquet(store).select("data.id")
-    assert ids.count() == ids.distinct().count() == first + again.count()
+    assert ids.count() == ids.distinct().count() == first == again.count()
 
 
 def test_training_json_job_round_trips_every_record(spark, small_dir):

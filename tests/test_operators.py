@@ -133,8 +133,14 @@ def test_oversample_total_close_to_majority(spark):
 def test_split_and_folds_ignore_partitioning(spark):
     df = spark.range(30000).select(F.col("id").alias("k"), (F.col("id") % 50 == 0).cast("int").alias("banned"))
     a = sampling.stratified_folds(sampling.train_test_split(df, ["k"]), ["k"])
-    b = sampling.stratified_folds(sampling.train_test_split(df.repartition(13), ["k"]), ["k"])
-    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    rows = sorted(tuple(r) for r in a.collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "21")
+    try:
+        b = sampling.stratified_folds(sampling.train_test_split(df.repartition(13), ["k"]), ["k"])
+        assert rows == sorted(tuple(r) for r in b.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     test_share = a.where("part = 'test'").count() / 30000
     assert abs(test_share - 0.3) < 0.02
     sizes = {(r.banned, r.fold): r["count"] for r in a.groupBy("banned", "fold").count().collect()}
@@ -157,3 +163,18 @@ def test_running_totals_without_groups(spark):
     df = spark.createDataFrame([(float(v), 1) for v in (3, 1, 2, 2)], "v double, w long")
     got = sorted((r.v, r.cum_w, r.tie_w) for r in ranking.running_totals(df, [], "v", ["w"]).collect())
     assert got == [(1.0, 1, 1), (2.0, 3, 2), (2.0, 3, 2), (3.0, 4, 1)]
+
+
+def test_evaluation_without_scores_has_a_row_for_every_model(spark):
+    df = spark.createDataFrame([(1, None, 0.9), (0, None, 0.2)], "banned int, a double, b double")
+    assert [tuple(r) for r in evaluation.roc_auc(df.withColumn("score", F.col("a"))).collect()] == [(None,)]
+    got = {r.model: r.roc_auc for r in evaluation.model_comparison(df, {"x": "a", "y": "b"}).collect()}
+    assert got == {"x": None, "y": 1.0}
+
+
+def test_players_who_share_a_mean_share_its_percentile(spark):
+    population = spark.createDataFrame([(float(i % 5),) for i in range(100)], "kills double")
+    means = spark.createDataFrame([(f"p{i}", "kills", 0.0) for i in range(50)] + [("q", "kills", 2.5)],
+                                  "playerId string, feature string, mean double")
+    got = {r.playerId: r.percentile for r in ranking.population_percentile(means, population, ["kills"]).collect()}
+    assert len(got) == 51 and {got[f"p{i}"] for i in range(50)} == {50 * (0 + 20 + 1) / 100} and got["q"] == 60.0

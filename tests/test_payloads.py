@@ -40,3 +40,20 @@ def test_every_truncation_of_a_valid_body_is_rejected(spark):
     got = {r.file_id: r.status for r in payload_status(df).collect()}
     assert got.pop(len(rows) - 1) == "ok"
     assert set(got.values()) == {"malformed"}
+
+
+def test_status_depends_on_completeness_and_shape_alone(spark):
+    cases = {
+        OK_BODY.replace('"kills": 2', '"kills": 2.5'): "ok", OK_BODY.replace("2026-02-01T14:35:32Z", "some day"): "ok",
+        OK_BODY + " \n": "ok", OK_BODY + " junk": "malformed", OK_BODY + OK_BODY: "malformed",
+        OK_BODY + "]": "malformed", OK_BODY + "}": "malformed", OK_BODY + "] [": "malformed", OK_BODY + ', "a": 1': "malformed",
+        OK_BODY + ", 1": "malformed", '{"errors": null}': "error_payload", '{"errors": [], "data": null}': "missing_key",
+        '{"data": {}, "included": {}}': "missing_key", '{"data": "{}", "included": []}': "missing_key", "7": "missing_key",
+        '{"data": {}, "included": []}': "ok", "null": "missing_key",
+    }
+    rows = [(i, f"landing/steam/2026-02-01/t{i}.json", body) for i, body in enumerate(cases)]
+    df = spark.createDataFrame(rows, "file_id long, path string, body string").selectExpr(
+        "file_id", "path", "current_timestamp() AS arrived_at", "body")
+    got = {r.file_id: r for r in payload_status(df).collect()}
+    assert {b: got[i].status for i, b in enumerate(cases)} == cases
+    assert (got[0].match_id, got[0].gameMode, got[0].participant_count) == ("m1", "squad", 1)

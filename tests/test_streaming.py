@@ -10,13 +10,13 @@ from matchguard.operators import risk
 from matchguard.streaming import ingest, scoring
 
 
-def _split_landing(spark, tables_dir: str, parts: int) -> str:
-    """Copy match_files into a landing folder as ``parts`` files, in arrival order."""
+def _split_landing(spark, tables_dir: str, parts: int, backwards: bool = False) -> str:
+    """Copy match_files into a landing folder as ``parts`` files, in arrival order or the other way round."""
     landing = tempfile.mkdtemp(prefix="landing-")
     files = spark.read.parquet(os.path.join(tables_dir, "match_files.parquet"))
     ordered = files.withColumn("_n", F.ntile(parts).over(Window.orderBy("arrived_at", "file_id")))
     target = os.path.join(landing, "match_files.parquet")
-    for i in range(1, parts + 1):
+    for i in sorted(range(1, parts + 1), reverse=backwards):
         ordered.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(target)
     os.symlink(os.path.join(tables_dir, "match_docs.parquet"), os.path.join(landing, "match_docs.parquet"))
     return landing
@@ -93,3 +93,34 @@ def test_summary_stream_resumes_with_new_arrivals(spark, small_dir):
     want = scoring.summary_from_sums(scoring.running_sums(whole, scores), scores)
     assert got == sorted(tuple(r) for r in want.collect())
     assert spark.read.parquet(summary).select("batch").distinct().count() >= 2
+
+
+def test_order_of_landing_does_not_matter(spark, small_dir):
+    """The latest arrivals land first, one file a batch; stores and summaries are the same."""
+    scores = {"a": "score_a", "b": "score_b"}
+    found = []
+    for parts, backwards in ((1, False), (4, True)):
+        landing = _split_landing(spark, small_dir, parts, backwards)
+        root = tempfile.mkdtemp(prefix="order-")
+        ingest.run_ingest(spark, landing, f"{root}/store", f"{root}/q", f"{root}/c0", max_files_per_trigger=1)
+        scoring.score_on_arrival(spark, landing, _standin, scores, f"{root}/scored", f"{root}/c1", max_files_per_trigger=1)
+        schema = spark.read.parquet(f"{root}/scored").schema
+        scoring.summarize_scored_stream(spark, f"{root}/scored", schema, scores, f"{root}/sum", f"{root}/c2")
+        frames = (ingest.stored_matches(spark, f"{root}/store"), scoring.scored_rows(spark, f"{root}/scored"),
+                  scoring.current_summary(spark, f"{root}/sum"))
+        found.append([sorted(map(repr, df.collect())) for df in frames])
+    assert found[0] == found[1]
+
+
+def test_replayed_batch_counts_once(spark, small_dir):
+    """A scored batch is written again, as after a failure, once its summary was made."""
+    scores = {"a": "score_a", "b": "score_b"}
+    root = tempfile.mkdtemp(prefix="replay-")
+    batch = spark.read.parquet(os.path.join(small_dir, "match_files.parquet"))
+    summaries = []
+    for _ in range(2):
+        scoring.score_batch(batch, 0, _standin, scores, f"{root}/scored")
+        schema = spark.read.parquet(f"{root}/scored").schema
+        scoring.summarize_scored_stream(spark, f"{root}/scored", schema, scores, f"{root}/sum", f"{root}/c")
+        summaries.append(sorted(tuple(r) for r in scoring.current_summary(spark, f"{root}/sum").collect()))
+    assert summaries[0] and summaries[0] == summaries[1]
