@@ -33,7 +33,8 @@ START = 2
 TOKENS = TREES * START + 20
 #: Documents that a node may have to be compared exhaustively.
 NODE = 1024
-LEVELS = 6
+#: Levels of nodes before those still large are compared in blocks.
+LEVELS = 2
 SALTS = np.random.default_rng(5).integers(1, 2**32, TOKENS, dtype=np.uint32) | np.uint32(1)
 
 
