@@ -10,7 +10,6 @@ plan; the stage counts come from the same plan.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -255,9 +254,8 @@ def ingest_counts(spark: SparkSession, tables_dir: str, platform: str = "kakao",
         "pending_matches": run.pending,
         "stored": run.selected,
     }
-    counted = reduce(DataFrame.union, [df.agg(F.lit(name).alias("stage"), F.count("*").alias("n"))
-                                       for name, df in stages.items()])
-    return counted.agg(*[F.max(F.when(F.col("stage") == name, F.col("n"))).alias(name) for name in stages])
+    counts = {name: df.count() for name, df in stages.items()}
+    return spark.createDataFrame([counts], ", ".join(f"{k} bigint" for k in counts))
 
 
 def ban_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
