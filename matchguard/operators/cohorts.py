@@ -1,15 +1,18 @@
 """Normal-versus-banned cohort statistics over the labeled population.
 
-All statistics are grouped aggregates with map-side partial aggregation; the only
-Python step is the Student's t tail, applied to one row per feature after aggregation.
+Statistics are grouped aggregates with map-side partial aggregation. Python steps are
+the Student's t tail, applied to one row per feature after aggregation, and the matrix
+products behind the correlations.
 NaN counts as null everywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchguard.config import STAT_FEATURES
@@ -129,59 +132,71 @@ def survival_kills_density(pop: DataFrame) -> DataFrame:
     )
 
 
+def pair_moments(clean: DataFrame) -> DataFrame:
+    """For each task and pair of columns, what the rows that have both come to.
+
+    Columns: a and b (column numbers), n, means, centred sums of squares and products,
+    and ranges. A task adds up one matrix product per Arrow batch, around the first
+    batch's means so that the sums stay well conditioned.
+    """
+    k = len(clean.columns)
+    schema = ("a int, b int, n bigint, mean_a double, mean_b double, aa double, bb double, ab double, "
+              "lo_a double, hi_a double, lo_b double, hi_b double")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift, n, s, ss, p = None, *np.zeros((4, k, k))
+        lo, hi = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            has = ~np.isnan(x)
+            for b in range(k):  # the range of every column over the rows that have column b
+                both = has & has[:, b:b + 1]
+                lo[:, b] = np.minimum(lo[:, b], np.where(both, x, np.inf).min(axis=0))
+                hi[:, b] = np.maximum(hi[:, b], np.where(both, x, -np.inf).max(axis=0))
+            if shift is None:
+                shift = np.where(has, x, 0).sum(axis=0) / np.maximum(has.sum(axis=0), 1)
+            x, has = np.where(has, x - shift, 0), has.astype(float)
+            n, s, ss, p = n + has.T @ has, s + x.T @ has, ss + (x * x).T @ has, p + x.T @ x
+        if shift is None:
+            return
+        a, b = np.nonzero(np.triu(n, 1))
+        count, sum_a, sum_b = n[a, b], s[a, b], s[b, a]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(count.astype("int64")),
+            *map(pa.array, (shift[a] + sum_a / count, shift[b] + sum_b / count, ss[a, b] - sum_a**2 / count,
+                            ss[b, a] - sum_b**2 / count, p[a, b] - sum_a * sum_b / count,
+                            lo[a, b], hi[a, b], lo[b, a], hi[b, a]))],
+            names=[c.split()[0] for c in schema.split(", ")])
+
+    return clean.mapInArrow(add_up, schema)
+
+
 def feature_correlations(pop: DataFrame, features: Sequence[str] = STAT_FEATURES) -> DataFrame:
     """Pearson correlation of every pair of features and the label, over the rows where
     both are present.
 
-    Rows are grouped by which columns they have (their null pattern); per pattern one
-    aggregate sums the centred values, their squares and cross products, and keeps each
-    column's range. A pair combines the patterns in which both columns are present, so
-    every row is read once and never expanded, and the pattern table (a handful of rows)
-    is all that is combined. Centring on the column means keeps the sums well
-    conditioned; a column constant on the pair's rows (equal min and max) gives null.
+    The rows are read once. Each task returns one row per pair, and these are combined
+    around the pair's overall means. A column constant on the pair's rows gives null.
     """
     cols = list(features) + [LABEL]
-    clean = _clean(pop, cols)
-    centre = clean.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    shift = {c: float(centre[c]) if centre[c] is not None else 0.0 for c in cols}
-    x = {c: F.col(c) - F.lit(shift[c]) for c in cols}
-    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
-               F.lit(0)).alias("_mask")
-    aggs = [F.count("*").alias("_n")]
-    for i, a in enumerate(cols):
-        aggs += [F.sum(x[a]).alias(f"s{i}"), F.min(a).alias(f"lo{i}"), F.max(a).alias(f"hi{i}")]
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(x[a] * x[cols[j]]).alias(f"p{i}_{j}"))
-    patterns = clean.groupBy(mask).agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            bits = (1 << i) | (1 << j)
-            entries.append(F.when(
-                F.col("_mask").bitwiseAND(F.lit(bits)) == F.lit(bits),
-                F.struct(F.lit(a).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
-                         F.col("_n").alias("n"), F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
-                         F.col(f"p{i}_{i}").alias("saa"), F.col(f"p{j}_{j}").alias("sbb"),
-                         F.col(f"p{i}_{j}").alias("sab"), F.col(f"lo{i}").alias("lo_a"),
-                         F.col(f"hi{i}").alias("hi_a"), F.col(f"lo{j}").alias("lo_b"),
-                         F.col(f"hi{j}").alias("hi_b"))))
-    names = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
-                      for i, a in enumerate(cols) for b in cols[i + 1:]])
-    per_pattern = patterns.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-    combined = per_pattern.groupBy("feature_a", "feature_b").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("saa").alias("saa"),
-        F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
-        (F.min("lo_a") == F.max("hi_a")).alias("const_a"), (F.min("lo_b") == F.max("hi_b")).alias("const_b"))
-    all_pairs = pop.sparkSession.range(1).select(F.inline(names))
-    pairs = all_pairs.join(combined, ["feature_a", "feature_b"], "left").withColumn(
-        "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
-    n = F.col("n").cast("double")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    r = F.when((F.col("n") >= 2) & ~F.col("const_a") & ~F.col("const_b"),
-               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
-    return pairs.select("feature_a", "feature_b", "n", r.alias("r"))
+    pair = Window.partitionBy("a", "b")
+    mean = lambda c: F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair)
+    off = pair_moments(_clean(pop, cols)).withColumns(
+        {"off_a": F.col("mean_a") - mean("mean_a"), "off_b": F.col("mean_b") - mean("mean_b")})
+    total = lambda c, x, y: F.sum(F.col(c) + F.col("n") * F.col(x) * F.col(y)).alias(c)
+    combined = off.groupBy("a", "b").agg(
+        F.sum("n").alias("n"), total("aa", "off_a", "off_a"), total("bb", "off_b", "off_b"),
+        total("ab", "off_a", "off_b"),
+        ((F.min("lo_a") < F.max("hi_a")) & (F.min("lo_b") < F.max("hi_b"))).alias("varied"))
+    names = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.lit(cols[i]).alias("feature_a"),
+                               F.lit(cols[j]).alias("feature_b"))
+                      for i in range(len(cols)) for j in range(i + 1, len(cols))])
+    pairs = pop.sparkSession.range(1).select(F.inline(names)).join(combined, ["a", "b"], "left")
+    r = F.when(F.col("varied"), F.least(F.lit(1.0), F.greatest(
+        F.lit(-1.0), F.try_divide(F.col("ab"), F.sqrt("aa") * F.sqrt("bb")))))
+    return pairs.select("feature_a", "feature_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
 
 
 QUARTILES = (0.25, 0.5, 0.75)

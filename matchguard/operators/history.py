@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from matchguard.config import (
     MIN_DAMAGE, MIN_SURVIVAL_SECONDS, MODEL_GAME_MODES, RECENT_MATCHES, SERVING_FEATURES,
 )
-from matchguard.operators.matches import activity_filter, game_mode_filter, match_participants
+from matchguard.operators.matches import is_active, match_participants
 from matchguard.operators.profiles import recent_distinct_matches
 
 HISTORY_COLUMNS = ["playerId", "match_id", "match_pos", "gameMode", *SERVING_FEATURES]
@@ -26,10 +26,11 @@ def player_match_history(
     """Every profiled player's recent eligible rows.
 
     The latest match list is capped at ``n`` entries before any filter, then joined to
-    the stored participants (filtered by mode and activity first, so the filters run
-    before the shuffle). Each player contributes at most ``n`` rows, so the join has no
+    the stored participants, which mode and activity filter inside their documents,
+    before any shuffle. Each player contributes at most ``n`` rows, so the join has no
     hot key even for the most active account.
     """
     recent = recent_distinct_matches(lookups, n)
-    parts = activity_filter(game_mode_filter(match_participants(docs), modes), min_damage, min_survival)
+    parts = match_participants(docs, SERVING_FEATURES, modes, lambda s: is_active(
+        s["damageDealt"], s["timeSurvived"], min_damage, min_survival))
     return recent.join(parts, ["match_id", "playerId"], "inner").select(*HISTORY_COLUMNS)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchguard.config import MIN_DAMAGE, MIN_SURVIVAL_SECONDS, MODEL_GAME_MODES, STAT_FEATURES
+from matchguard.config import (
+    DOUBLE_FEATURES, MIN_DAMAGE, MIN_SURVIVAL_SECONDS, MODEL_GAME_MODES, STAT_FEATURES,
+)
 from matchguard.functions.columns import nan_to_null
 from matchguard.operators.profiles import is_banned, latest_items, profile_items
 
@@ -40,7 +42,7 @@ def participant_items(included: Column) -> Column:
 
 def first_per_player(stats: Column) -> Column:
     """Drops a player's later repeats from a stats array; the work stays inside the row."""
-    ids = F.transform(stats, lambda s: s["playerId"])
+    ids = stats["playerId"]
     return F.filter(stats, lambda s, i: F.array_position(ids, s["playerId"]) == i + 1)
 
 
@@ -49,36 +51,43 @@ def participant_stats(included: Column) -> Column:
     return first_per_player(participant_items(included))
 
 
-def first_documents(docs: DataFrame, payload: Sequence[Column]) -> DataFrame:
-    """For each match, the chosen columns of its first stored document.
+def first_documents(stored: DataFrame) -> DataFrame:
+    """The first stored document of each match, without its ``landed_at`` and ``doc_id``.
 
     First means earliest ``landed_at``, then lowest ``doc_id``. The ranking shuffles on
     the match id only, and matches are small and evenly spread, so no key is hot.
     """
     w = Window.partitionBy("match_id").orderBy(F.col("landed_at").asc(), F.col("doc_id").asc())
-    return (
-        docs.select(stored_match_id().alias("match_id"), "landed_at", "doc_id", *payload)
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "landed_at", "doc_id")
-    )
+    return (stored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .drop("_rank", "landed_at", "doc_id"))
 
 
-def match_participants(docs: DataFrame) -> DataFrame:
+def match_participants(
+    docs: DataFrame,
+    features: Sequence[str] = STAT_FEATURES,
+    modes: Sequence[str] | None = None,
+    eligible: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """One stats row per player per stored match, read from the match's first document.
 
-    Columns: match_id, gameMode, playerId and the 16 numeric stats; NaN reads as null.
+    Columns: match_id, gameMode, playerId and the chosen stats; NaN reads as null. Only
+    matches of ``modes`` and stats that pass ``eligible`` give rows, if these are set.
+    Both apply inside the document, so what they drop is not shuffled; a document left
+    without participants still counts as its match's first.
     """
-    firsts = first_documents(
-        docs,
-        [F.col("data.attributes.gameMode").alias("gameMode"),
-         participant_items(F.col("included")).alias("items")],
-    )
-    deduped = firsts.select("match_id", "gameMode", first_per_player(F.col("items")).alias("parts"))
-    return deduped.select("match_id", "gameMode", F.inline("parts")).select(
+    mode, items = F.col("data.attributes.gameMode"), participant_items(F.col("included"))
+    if modes is not None:
+        items = F.when(mode.isin(list(modes)), items)
+    parts = first_per_player(F.col("items"))
+    if eligible is not None:
+        parts = F.filter(parts, eligible)
+    parts = F.transform(parts, lambda s: F.struct(*[s[c].alias(c) for c in ("playerId", *features)]))
+    stored = (docs.select(stored_match_id().alias("match_id"), "landed_at", "doc_id", mode.alias("gameMode"),
+                          items.alias("items"))
+              .withColumn("items", parts))
+    return first_documents(stored).select("match_id", "gameMode", F.inline("items")).select(
         "match_id", "gameMode", "playerId",
-        *[nan_to_null(f).alias(f) if f in ("damageDealt", "longestKill", "rideDistance", "walkDistance")
-          else F.col(f) for f in STAT_FEATURES],
+        *[nan_to_null(f).alias(f) if f in DOUBLE_FEATURES else F.col(f) for f in features],
     )
 
 
@@ -87,19 +96,22 @@ def game_mode_filter(df: DataFrame, modes: Sequence[str] = MODEL_GAME_MODES) ->
     return df.where(F.col("gameMode").isin(list(modes)))
 
 
-def activity_filter(
-    df: DataFrame, min_damage: float = MIN_DAMAGE, min_survival: int = MIN_SURVIVAL_SECONDS
-) -> DataFrame:
-    """Rows with damage above ``min_damage`` and survival of at least ``min_survival`` s.
+def is_active(damage: Column, survival: Column, min_damage: float = MIN_DAMAGE,
+              min_survival: int = MIN_SURVIVAL_SECONDS) -> Column:
+    """Damage above ``min_damage`` and survival of at least ``min_survival`` seconds.
 
     Null or NaN fails its test (Spark orders NaN above every number, so it is excluded
     explicitly).
     """
-    dmg = F.col("damageDealt")
-    return df.where(
-        (dmg > F.lit(float(min_damage))) & ~F.isnan(dmg)
-        & (F.col("timeSurvived") >= F.lit(int(min_survival)))
-    )
+    return ((damage > F.lit(float(min_damage))) & ~F.isnan(damage)
+            & (survival >= F.lit(int(min_survival))))
+
+
+def activity_filter(
+    df: DataFrame, min_damage: float = MIN_DAMAGE, min_survival: int = MIN_SURVIVAL_SECONDS
+) -> DataFrame:
+    """Rows of active players, see ``is_active``."""
+    return df.where(is_active(F.col("damageDealt"), F.col("timeSurvived"), min_damage, min_survival))
 
 
 def tag_provenance(docs: DataFrame) -> DataFrame:

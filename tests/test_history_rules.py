@@ -3,11 +3,12 @@ name and payload below is made up for the tests."""
 
 import datetime as dt
 
-from matchguard.config import STAT_FEATURES
+from matchguard.config import MODEL_GAME_MODES, STAT_FEATURES
 from matchguard.operators import history, matches
 from matchguard.plans.collector import first_n_in_order
 from matchguard.schemas import MATCH_DOCS, MATCH_FILES, PLAYER_LOOKUPS
 from matchguard.sources.payloads import parse_match_payloads
+from .helpers import rows_of
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -81,3 +82,11 @@ def test_name_resolution_ignores_spacing_and_normal_form_not_case(spark):
     requests = spark.createDataFrame([(i, "steam", t, T0, "s") for i, t in typed], ANALYSIS_REQUESTS)
     got = {r.request_id: r.playerId for r in resolve_players(requests, lookups).collect()}
     assert got == {1: "account.b", 2: "account.b", 4: "account.a"}
+
+
+def test_filters_inside_documents_drop_the_same_rows_as_filters_after(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/match_docs.parquet")
+    after = matches.activity_filter(matches.game_mode_filter(matches.match_participants(docs)))
+    inside = matches.match_participants(docs, modes=MODEL_GAME_MODES, eligible=lambda s: matches.is_active(
+        s["damageDealt"], s["timeSurvived"]))
+    assert rows_of(inside) == rows_of(after) != []

@@ -17,3 +17,16 @@ def test_participants_read_only_needed_fields(spark, small_dir):
     plan = _plan(collector.match_participants(spark, small_dir))
     assert "EvalPython" not in plan
     assert "mapName" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def test_history_shuffles_only_the_stats_it_needs(spark, small_dir):
+    plan = analyzer.player_match_history(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    ranked = [n.schema().simpleString() for n in _nodes(plan) if n.nodeName() == "Window"]
+    items = [s[s.index("items:"):] for s in ranked if "items:" in s]
+    assert items and all("timeSurvived" in s and "revives" not in s and "name" not in s for s in items)

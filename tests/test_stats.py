@@ -1,4 +1,9 @@
+import numpy as np
+import pandas as pd
+import pytest
+
 from matchguard.functions.stats import t_two_sided
+from matchguard.operators.cohorts import feature_correlations
 
 
 def test_student_t_tail_known_values():
@@ -24,3 +29,21 @@ def _brute_force_tail(t, df, n=400001):
 def test_student_t_tail_against_numeric_integration():
     for t, df in [(0.3, 2.5), (1.7, 7.0), (3.2, 40.0), (2.1, 205.4), (4.0, 11354.0)]:
         assert abs(t_two_sided(t, df) - _brute_force_tail(t, df)) < 1e-6
+
+
+def test_correlations_over_many_tasks_equal_those_of_whole_columns(spark):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"x": rng.normal(1e6, 1, 500), "z": np.full(500, 0.1), "banned": rng.integers(0, 2, 500)})
+    rows["y"] = rows["x"] * 2 + rng.normal(0, 1, 500)
+    rows.loc[::7, "y"] = np.nan
+    rows.loc[:399, "w"] = np.nan
+    rows.loc[400:, "w"] = rng.normal(0, 1, 100)
+    df = spark.createDataFrame(rows).repartition(7)
+    got = {(r.feature_a, r.feature_b): (r.n, r.r) for r in feature_correlations(df, ["x", "y", "z", "w"]).collect()}
+    assert len(got) == 10
+    for (a, b), (n, r) in got.items():
+        both = rows[[a, b]].dropna()
+        assert n == len(both)
+        assert r is None if "z" in (a, b) else r == pytest.approx(both[a].corr(both[b]), abs=1e-7)
+    none = feature_correlations(df.where("x < 0"), ["x", "y"]).collect()
+    assert [(r.n, r.r) for r in none] == [(0, None)] * 3
