@@ -9,6 +9,7 @@ places are taken the fullest open sequence closes.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,8 +41,12 @@ def word_ids(path: str) -> WordMemory:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        _memories[path] = WordMemory(lambda word: np.array(
-            tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes())
+
+        def encode(word: bytes) -> bytes:
+            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        _memories[path] = WordMemory(encode)
     return _memories[path]
 
 
