@@ -35,15 +35,26 @@ FURNITURE_WORDS = frozenset(
     " navigation newsletter notice notices notification outbrain overlay paywall popup promo promotion related replies"
     " reply respond search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget"
     .split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Furniture that is wrapped around the text only if it holds an article element, and furniture that often holds more prose than the article.
+PLACED = frozenset("nav aside footer menu dialog head search header".split())
+WORDY = frozenset("comment comments consent cookie cookies disqus gdpr notice related replies reply respond".split())
 #: Elements that an opening tag ends, within the given boundaries.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+#: What an inline element with a furniture name holds if it is wrapped around the article.
+WRAPPED = re.compile(r"<(?:article|main|h1)[\s>]", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…،。、，！？；：]")
 
 
+def named_words(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    return {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
 def is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not inside_article:
         return True
@@ -51,25 +62,69 @@ def is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
         return False
     if HIDDEN.search(attributes):
         return True
-    words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    words = named_words(attributes)
     return bool(words & FURNITURE_WORDS) or not inside_article and "header" in words
 
 
+def without_furniture(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]],
+                      suspects: dict[int, tuple[str, str]]) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
+    """The blocks outside furniture; ``suspects`` has name and attributes of what looks like it, by id.
+
+    A suspect that holds the article, or most of the text and punctuation, is a wrapper:
+    it stays, and the suspects inside it are judged instead. What it holds is compared
+    with the text outside all suspects.
+    """
+    if not suspects:
+        return blocks
+    sizes = [(len(text), len(PUNCTUATION.findall(text))) for _, _, text in blocks]
+    suspects = dict(suspects)
+    while True:
+        clear, clear_article = [0, 0], False
+        held: dict[int, list] = {}
+        for (ids, path, _), (length, marks) in zip(blocks, sizes):
+            outer = next((n for n, i in enumerate(ids) if i in suspects), None)
+            if outer is None:
+                total = clear
+                clear_article |= "article" in path and marks > 0 and path[-1] not in HEADINGS
+            else:
+                total = held.setdefault(ids[outer], [0, 0, False])
+                total[2] |= "article" in path[outer:] or "main" in path[outer:]
+            total[0] += length
+            total[1] += marks
+        wrapper = None
+        for i in sorted(held, key=lambda i: (-held[i][0], i)):
+            length, marks, article = held[i]
+            name, attributes = suspects[i]
+            if named_words(attributes) & WORDY or HIDDEN.search(attributes):
+                least = 1 if clear_article else 0.5 if article else 0.9
+            elif clear_article:
+                least = 0.5 if article else 0.9
+            else:
+                least = 0.25 if article and name not in PLACED else 0.5
+            share = min(length / (length + clear[0]), marks / (marks + clear[1]) if marks + clear[1] else 1)
+            if share > least and (article or name not in PLACED):
+                wrapper = i
+                break
+        if wrapper is None:
+            return [b for b in blocks if suspects.keys().isdisjoint(b[0])]
+        del suspects[wrapper]
+
+
 def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
     """Blocks outside page furniture, in order: ids and names of the elements around each, and its text."""
-    stack: list[tuple[str, int, bool]] = []  # name, id, furniture
+    stack: list[tuple[str, int]] = []  # name, id
+    suspects: dict[int, tuple[str, str]] = {}
     blocks, run, count, at = [], [], 0, 0
 
     def close() -> None:
         if run:
             text = " ".join("".join(run).split())
             run.clear()
-            if text and not (stack and stack[-1][2]):
+            if text:
                 blocks.append((tuple(s[1] for s in stack), tuple(s[0] for s in stack), text))
 
     def add(text: str) -> None:
-        if not (stack and stack[-1][2]):
-            run.append(unescape(text))
+        run.append(unescape(text))
 
     while at < len(page):
         opened = page.find("<", at)
@@ -107,7 +162,8 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
         if name not in BLOCKS:
             if not closing and name not in VOID and attributes and is_furniture(name, attributes, True):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else at
+                if end and not WRAPPED.search(page, at, end.start()) and 2 * (end.start() - at) < len(page):
+                    at = end.end()
             continue
         close()
         if closing:
@@ -130,9 +186,11 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
         if name not in VOID:
             count += 1
             inside = any(s[0] == "article" for s in stack)
-            stack.append((name, count, bool(stack and stack[-1][2]) or is_furniture(name, attributes, inside)))
+            stack.append((name, count))
+            if is_furniture(name, attributes, inside):
+                suspects[count] = name, attributes
     close()
-    return blocks
+    return without_furniture(blocks, suspects)
 
 
 def content_paths(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]]) -> set[tuple[str, ...]]:

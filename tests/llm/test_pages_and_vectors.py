@@ -26,6 +26,24 @@ def test_main_text_without_an_article_element():
     assert html_text.main_text(page) == html_text.main_text(PAGE)
 
 
+PROSE = "A long sentence, with marks, about things. " * 14
+
+
+@pytest.mark.parametrize("opened, closed", [
+    ('<div class="layout with-sidebar"><article>', "</article><aside><p>Other, things.</p></aside></div>"),
+    ("<form><nav><ul><li>Home</ul></nav><div>", "</div><footer>Site, 2020.</footer></form>"),
+    ('<article><div class="text no-ads">', '<div class="ad"><p>Buy, now.</p></div></div></article>'),
+    ('<app-root class="has-navbar"><article>', "</article></app-root>")])
+def test_wrappers_with_furniture_names_keep_the_article(opened, closed):
+    page = f"<body>{opened}<p>{PROSE}</p><p>{PROSE}</p>{closed}</body>"
+    assert html_text.main_text(page) == "\n\n".join([PROSE.strip()] * 2)
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    page = f'<article><p>A short post, really.</p></article><div class="comments"><p>{PROSE}</p></div>'
+    assert html_text.main_text(page) == "A short post, really."
+
+
 @pytest.mark.parametrize("page, text", [
     ("", ""), ("plain, text", "plain, text"), ("a < b <", "a < b <"), ("<p>open, tag <a href='x", "open, tag"),
     ("<script>never closed <p>x", ""), ("<!-- open <p>x", ""), ("</p></div>end", "end")])
