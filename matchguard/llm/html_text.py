@@ -36,6 +36,9 @@ FURNITURE_WORDS = frozenset(
     " reply respond search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget"
     .split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are a part of a text, never all of it.
+PARTS = HEADINGS | frozenset("p li dt dd ul ol dl pre blockquote figure figcaption caption address details summary"
+                             " hgroup".split())
 #: Furniture that is wrapped around the text only if it holds an article element, and furniture that often holds more prose than the article.
 PLACED = frozenset("nav aside footer menu dialog head search header".split())
 WORDY = frozenset("comment comments consent cookie cookies disqus gdpr notice related replies reply respond".split())
@@ -212,6 +215,27 @@ def content_paths(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]]) ->
     return {p for p, s in scores.items() if s >= least} | {best}
 
 
+def common_element(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]], chosen: set[tuple[str, ...]]) -> int | None:
+    """The innermost element around all blocks with chosen paths that is not itself a block of text."""
+    around = [(ids, path) for ids, path, _ in blocks if path in chosen]
+    ids, path = around[0]
+    depth = min(next((n for n, (a, b) in enumerate(zip(ids, other)) if a != b), min(len(ids), len(other)))
+                for other, _ in around)
+    while depth and (path[depth - 1] in PARTS or sum(ids[depth - 1] in b[0] for b in blocks) == 1):
+        depth -= 1
+    return ids[depth - 1] if depth else None
+
+
+def headline_start(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]], first: int) -> int:
+    """Where the headline above block ``first`` begins, or ``first`` if that is a headline or none is above."""
+    if HEADINGS.isdisjoint(blocks[first][1]):
+        for name in ("h1", "h2"):
+            for at in range(first - 1, -1, -1):
+                if name in blocks[at][1]:
+                    return at
+    return first
+
+
 def main_text(page: str) -> str:
     """The article of a page: its blocks in order, an empty line between them; empty if there is none."""
     blocks = text_blocks(page)
@@ -226,10 +250,12 @@ def main_text(page: str) -> str:
             for i in ids:
                 held[i] += len(text)
     heaviest = max((b for b in blocks if b[1] in chosen), key=lambda b: sum(held[i] for i in b[0]) + len(b[2]) / 1e9)
-    around = [i for i in heaviest[0] if held[i] >= 0.9 * total]
     articles = [i for i, name in zip(heaviest[0], heaviest[1]) if name == "article" and held[i] >= 0.5 * total]
-    inside = articles[0] if articles else around[-1] if around else None
-    return "\n\n".join(text for ids, _, text in blocks if inside is None or inside in ids)
+    inside = articles[0] if articles else common_element(blocks, chosen)
+    own = [n for n, (ids, _, _) in enumerate(blocks) if inside is None or inside in ids]
+    # What stands between the headline and the text, such as a lead, belongs to it; lists there are menus.
+    above = [n for n in range(headline_start(blocks, own[0]), own[0]) if {"ul", "ol"}.isdisjoint(blocks[n][1])]
+    return "\n\n".join(blocks[n][2] for n in above + own)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

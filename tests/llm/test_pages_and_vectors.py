@@ -39,6 +39,20 @@ def test_wrappers_with_furniture_names_keep_the_article(opened, closed):
     assert html_text.main_text(page) == "\n\n".join([PROSE.strip()] * 2)
 
 
+@pytest.mark.parametrize("page", [
+    "<div><h1>Title</h1><p>{0}</p><p>Ends.</p></div>",
+    "<div><h1>Title</h1><div>{0}</div><p>Ends.</p></div>",
+    "<h1>Title</h1><div><p>{0}</p><p>Ends.</p></div>",
+    "<div><div><h1>Title</h1></div><ul><li>Home</ul><div><p>{0}</p><p>Ends.</p></div></div>"])
+def test_one_long_paragraph_is_not_the_whole_article(page):
+    assert html_text.main_text(page.format(PROSE)) == f"Title\n\n{PROSE.strip()}\n\nEnds."
+
+
+def test_a_lead_outside_the_body_is_kept():
+    page = f"<h1>Title</h1><p>The lead.</p><div><p>{PROSE}</p><p>{PROSE}</p></div>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", "The lead.", PROSE.strip(), PROSE.strip()])
+
+
 def test_long_comments_do_not_replace_a_short_article():
     page = f'<article><p>A short post, really.</p></article><div class="comments"><p>{PROSE}</p></div>'
     assert html_text.main_text(page) == "A short post, really."
