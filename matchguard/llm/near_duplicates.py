@@ -307,6 +307,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one of each group, with their columns as they are."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The documents that stay, one row of each group, with their columns as they are.
+
+    Ids may repeat or be missing: rows are told apart by a hash of id and text, which is the
+    same whenever the table is read. Rows that agree in both are copies, without words too.
+    The row with the smallest doc_id stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id").distinct()
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (docs.select(row.alias("row"), "doc_id").join(groups, "row")
+            .groupBy("component_id").agg(F.min(first).alias("first")).select(F.col("first.row").alias("row_of_copies")))
+    return (docs.withColumn("row_of_copies", row).join(kept, "row_of_copies", "left_semi")
+            .dropDuplicates(["row_of_copies"]).drop("row_of_copies"))

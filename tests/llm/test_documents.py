@@ -78,6 +78,15 @@ def test_one_of_each_group_stays_with_its_columns(docs, rows, nothing):
     assert near_duplicates.keep_one_of_each(nothing).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_are_copies_too(spark, docs):
+    once = sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect())
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs.union(docs)).collect()) == once
+    a, b = "one two three four five six seven", "another text of some more words than five"
+    rows = [(None, a), (None, a), (None, b), (3, b), (4, "a third text"), (4, "and a fourth one")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_mix_comes_near_targets_and_agrees_on_reruns(spark, nothing):
     data = [(i, "w " * (1 + i % 50), "en", s, 0, None, None)
             for i, s in enumerate(["big"] * 900 + ["mid"] * 300 + ["tiny"] * 10 + [None] * 200)]
