@@ -105,15 +105,19 @@ class Tree:
                         waiting.append((child, mine))
         return found
 
-    def best_first(self, point: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves from a queue of branches, nearest centre first."""
+    def best_first(self, point: np.ndarray, visits: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves from a queue of branches, nearest centre first.
+
+        ``held`` has the number of vectors in each leaf; more leaves follow until they hold ``least``.
+        """
         if not self.nodes:
             return [0]
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, seen = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or seen < least):
             _, at = heapq.heappop(queue)
             if at < 0:
                 found.append(-1 - at)
+                seen += held.get(-1 - at, 0) if held else 0
                 continue
             centres, children = self.nodes[at]
             for away, child in zip((-(centres @ point)).tolist(), children):
@@ -148,6 +152,15 @@ def blocks(placed: DataFrame) -> DataFrame:
     return map_rows(dealt, {c: c for c in ("leaf", "vec_id", "vector")}, "leaf bigint, ids binary, vectors binary", gather)
 
 
+def leaf_sizes(index: DataFrame) -> dict[int, int]:
+    """How many different vec_ids each leaf of the index holds."""
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        yield from ((leaf, len(np.unique(np.frombuffer(ids, dtype="<i8")))) for leaf, ids in rows)
+
+    counted = map_rows(index, {c: c for c in ("leaf", "ids")}, "leaf bigint, n bigint", count)
+    return {leaf: n for leaf, n in counted.groupBy("leaf").sum("n").collect()}
+
+
 def nearest_in_blocks(pairs: DataFrame, k: int) -> DataFrame:
     """(query_id, vec_id, score): each query's k nearest within every pair of a query and a vector block."""
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -182,7 +195,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     Both frames have vec_id and embedding; a query is not its own neighbour. Every vector
     is indexed. Vectors that cannot be compared (null, zero, with null or non-finite
     components, or of another length than most) take no part. ``calibration`` queries
-    set how many leaves are visited, so that they reach the wanted ``recall``.
+    set how many leaves are visited, so that they reach the wanted ``recall``; a query whose
+    leaves hold too few vectors for k neighbours visits more.
     """
     spark = vectors.sparkSession
     work_root(spark)
@@ -207,17 +221,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     trial = asked.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(calibration).collect()
     if not trial:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    ids, held = np.array([r.vec_id for r in trial], dtype="<i8").tobytes(), b"".join(r.vector for r in trial)
-    exact = top(nearest_in_blocks(index.select(F.lit(ids).alias("query_ids"), F.lit(held).alias("queries"), "ids", "vectors"), k), k)
+    ids, given = np.array([r.vec_id for r in trial], dtype="<i8").tobytes(), b"".join(r.vector for r in trial)
+    exact = top(nearest_in_blocks(index.select(F.lit(ids).alias("query_ids"), F.lit(given).alias("queries"), "ids", "vectors"), k), k)
     near = exact.join(placed.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").collect()
     order = {r.vec_id: {leaf: n for n, leaf in enumerate(tree.best_first(unit(matrix([r.vector]))[0], tree.leaves), 1)}
              for r in trial}
     needed = sorted(order[r.query_id][r.leaf] for r in near) or [1]
     visits = needed[min(int(np.ceil(recall * len(needed))), len(needed)) - 1]
+    held = leaf_sizes(index)
 
     def route(rows: Iterator[tuple]) -> Iterator[tuple]:
         for vec_id, vector in rows:
-            for leaf in tree.best_first(unit(matrix([vector]))[0], visits):
+            for leaf in tree.best_first(unit(matrix([vector]))[0], visits, held, k + 1):
                 yield leaf, vec_id, vector
 
     routed = map_rows(asked, {c: c for c in ("vec_id", "vector")}, "leaf bigint, vec_id bigint, vector binary", route)

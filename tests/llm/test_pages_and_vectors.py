@@ -127,6 +127,16 @@ def test_nearest_neighbours_recall_ties_and_odd_vectors(spark):
     assert [got[0][rank][0] for rank in (1, 2, 3)] == [10, 20, 30]
 
 
+def test_isolated_vectors_get_all_neighbours(spark):
+    """One query in a tight cluster sets the visits to one leaf; other leaves hold very few vectors."""
+    rng = np.random.default_rng(5)
+    tight, isolated = np.repeat(np.eye(24)[:12], 40, axis=0), rng.normal(size=(100, 24))
+    vectors = np.concatenate([tight, isolated]).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_neighbours(frame, frame, calibration=1).groupBy("query_id").count().collect()
+    assert len(found) == len(vectors) and {r["count"] for r in found} == {5}
+
+
 def test_few_or_no_vectors(spark):
     three = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(3)], "vec_id bigint, embedding array<double>")
     assert vector_search.nearest_neighbours(three, three).count() == 6
