@@ -1,10 +1,11 @@
 """License scan: licence phrases, and notices found by an exact set-similarity join.
 
-Notices are sets of words. A text is read in overlapping blocks; a block holds a notice if
-it has at least a given share of the notice's words. The words of all notices are ordered
+A text is read in overlapping blocks; a block holds a notice if a span about as long as the
+notice has at least a given share of its words in their order. Blocks that can are found by
+comparing sets of words. The words of all notices are ordered
 by how many documents have them, rarest first, so a notice can only be in blocks that hold
 one of its few rarest words. These blocks must then hold enough notice words, and enough
-of them from the first match on, before the overlap is counted.
+of them from the first match on, before the order is compared.
 """
 
 from __future__ import annotations
@@ -44,6 +45,13 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: Conditions of Creative Commons licences; one more or less is another licence.
+CONDITIONS = frozenset(b"nc nd sa noncommercial noderivatives sharealike".split())
+#: Words that tell licences apart. A notice of at most ``SHORT`` words is only found with those it has, and with its
+#: numbers, which are versions; in a longer one no single word decides.
+TELLING = CONDITIONS | frozenset(b"apache cc gnu mit mozilla".split())
+SHORT = 32
+
 BLOCK = 64
 UNKNOWN = 0xFFFF
 #: Lower-cases A-Z, keeps digits, letters and all beyond ASCII, and blanks the rest.
@@ -74,22 +82,55 @@ def document_frequencies(docs: DataFrame, vocabulary: list[bytes]) -> Counter:
 
 
 class Notice:
-    """A notice as places in the frequency order, rarest first."""
+    """A notice as places in the frequency order, rarest first, and in the order of its text."""
 
-    def __init__(self, label: str, words: list[int], least: float):
-        self.label, self.words = label, sorted(set(words))
-        self.needed = max(1, math.ceil(least * len(self.words) - 1e-9))
+    def __init__(self, label: str, text: list[bytes], place: Mapping[bytes, int], least: float):
+        self.label, self.length = label, len(text)
+        self.words = sorted({place[w] for w in text})
+        self.in_order = max(1, math.ceil(least * len(text) - 1e-9))
+        self.needed = max(1, len(self.words) - (len(text) - self.in_order))
         self.prefix = set(self.words[:len(self.words) - self.needed + 1])
-
-    def share(self, block: set[int]) -> float:
-        """The share of the notice's words in the block, or 0 if it can't reach the least one."""
-        if len(block) < self.needed:
+        short = len(text) <= SHORT
+        self.telling = {place[w] for w in text if short and (w in TELLING or w.isdigit())}
+        self.foreign = {place[w] for w in CONDITIONS.difference(text) if short}
+        self.step = max(1, len(text) // 32)
+        self.span = len(text) + len(text) // 4 + self.step - 1
+        self.bits: dict[int, int] = {}
+        for i, w in enumerate(text):
+            self.bits[place[w]] = self.bits.get(place[w], 0) | 1 << i
+
+    def share(self, block: list[int]) -> float:
+        """The largest share of the notice's words that a span of the block has in order, or 0 below the least one."""
+        held = set(block)
+        first = next((i for i, w in enumerate(self.words) if w in held), len(self.words))
+        if len(self.words) - first < self.needed or not self.telling <= held:
             return 0.0
-        first = next((i for i, w in enumerate(self.words) if w in block), len(self.words))
-        if len(self.words) - first < self.needed:
+        if len(held.intersection(self.words)) < self.needed:
             return 0.0
-        shared = len(block.intersection(self.words))
-        return shared / len(self.words) if shared >= self.needed else 0.0
+        best = 0
+        for start in range(0, len(block), self.step):
+            if self.step > 1 or block[start] in self.bits:
+                found, end = self.common(block[start:start + self.span])
+                if found > best and found >= self.in_order:
+                    span = set(block[start:start + end])
+                    if self.telling <= span and self.foreign.isdisjoint(span):
+                        best = found
+        return best / self.length
+
+    def common(self, span: list[int]) -> tuple[int, int]:
+        """Length of the longest common subsequence of notice and span, and where in the span it is reached.
+
+        A bit for each word of the notice is 0 where the subsequence grows.
+        """
+        full = row = (1 << self.length) - 1
+        found = end = 0
+        for at, word in enumerate(span, 1):
+            if bits := self.bits.get(word):
+                hit = row & bits
+                row = (row + hit | row - hit) & full
+                if self.length - row.bit_count() > found:
+                    found, end = self.length - row.bit_count(), at
+        return found, end
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
@@ -104,23 +145,23 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     """
     split = {p: words_of(p.encode()) for p in phrases}
     texts = {label: words_of(t.encode()) for label, t in notices.items()}
-    vocabulary = sorted({w for words in (*split.values(), *texts.values()) for w in words})
+    vocabulary = sorted({w for words in (*split.values(), *texts.values(), CONDITIONS) for w in words})
     often = document_frequencies(docs, vocabulary)
     order = sorted(vocabulary, key=lambda w: (often[w], w))
     place = {w: i for i, w in enumerate(order)}
     base = [([place[w] for w in words], phrases[p]) for p, words in split.items() if words]
-    wanted = [Notice(label, [place[w] for w in words], least) for label, words in texts.items() if words]
+    wanted = [Notice(label, words, place, least) for label, words in texts.items() if words]
     rare = np.zeros(UNKNOWN + 1, dtype=bool)
     rare[list({w for n in wanted for w in n.prefix})] = True
 
     def notices_in(ids: np.ndarray) -> dict[str, float]:
         found: dict[str, float] = {}
-        half = BLOCK // 2
-        hits = np.flatnonzero(rare[ids]) // half
-        for block in sorted({max(b, 0) for h in np.unique(hits).tolist() for b in (h - 1, h)}):
-            held = set(ids[block * half:block * half + BLOCK].tolist()) - {UNKNOWN}
-            for notice in wanted:
-                if not notice.prefix.isdisjoint(held) and (share := notice.share(held)):
+        hits = np.flatnonzero(rare[ids])
+        for notice in wanted if len(hits) else ():
+            half = BLOCK // 2
+            own = np.unique(hits[np.isin(ids[hits], list(notice.prefix))] // half).tolist()
+            for block in sorted({max(b, 0) for h in own for b in (h - 1, h)}):
+                if share := notice.share(ids[block * half:(block + 2) * half].tolist()):
                     found[notice.label] = max(share, found.get(notice.label, 0.0))
         return found
 

@@ -224,6 +224,18 @@ def test_license_scan_finds_phrases_and_notices(spark):
     assert got[6].labels == "" and got[6].score == 0 and got[0].first_word is None
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("The book was released in May under the old title; mit der license of its author", ""),
+    ("The film was released under the title, with a license", ""),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under CC BY-NC-SA 4.0", "cc-by"),
+    ("Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"),
+    ("Released under an MIT license", "mit,mit-short")])
+def test_short_notices_need_their_order_and_telling_words(spark, text, labels):
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert license_scan.scan_licenses(docs).first().labels == labels
+
+
 def test_checksums_of_pieces(docs):
     from pyspark.sql import functions as F
 
