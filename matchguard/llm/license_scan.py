@@ -52,7 +52,6 @@ CONDITIONS = frozenset(b"nc nd sa noncommercial noderivatives sharealike".split(
 TELLING = CONDITIONS | frozenset(b"apache cc gnu mit mozilla".split())
 SHORT = 32
 
-BLOCK = 64
 UNKNOWN = 0xFFFF
 #: Lower-cases A-Z, keeps digits, letters and all beyond ASCII, and blanks the rest.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -158,7 +157,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         found: dict[str, float] = {}
         hits = np.flatnonzero(rare[ids])
         for notice in wanted if len(hits) else ():
-            half = BLOCK // 2
+            half = notice.span  # every span lies whole in one of the blocks, which overlap by half
             own = np.unique(hits[np.isin(ids[hits], list(notice.prefix))] // half).tolist()
             for block in sorted({max(b, 0) for h in own for b in (h - 1, h)}):
                 if share := notice.share(ids[block * half:(block + 2) * half].tolist()):

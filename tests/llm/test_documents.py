@@ -236,6 +236,16 @@ def test_short_notices_need_their_order_and_telling_words(spark, text, labels):
     assert license_scan.scan_licenses(docs).first().labels == labels
 
 
+def test_long_notices_are_found_anywhere(spark):
+    rng = random.Random(3)
+    notices = {f"made-up-{n}": " ".join(f"w{n}x{i}" for i in range(n)) for n in (50, 90, 700)}
+    rows = [(i, words(rng, 17 * i) + f" {text} " + words(rng, 40), label)
+            for i, (label, text) in enumerate([*notices.items()] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label string")
+    got = {r.doc_id: (r.labels, r.score) for r in license_scan.scan_licenses(docs, notices=notices).collect()}
+    assert got == {i: (label, 1.0) for i, _, label in rows}
+
+
 def test_checksums_of_pieces(docs):
     from pyspark.sql import functions as F
 
