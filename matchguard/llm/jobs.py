@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchguard.llm import (
-    host_reputation, html_text, license_scan, mixing, near_duplicates, ngram_classifier, packing, rule_forest,
-    token_counts, vector_search,
+    filter_audit, host_reputation, html_text, license_scan, mixing, near_duplicates, ngram_classifier, packing,
+    rule_forest, simhash_groups, token_counts, vector_codes, vector_search,
 )
 from matchguard.session import work_root
 from matchguard.sources.tables import table_path
@@ -102,3 +102,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every 50th one."""
     vectors = read(spark, tables_dir, "embeddings")
     return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group it links to."""
+    return simhash_groups.fingerprint_groups(read(spark, tables_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every vector, with the error it makes."""
+    return vector_codes.compress_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def filter_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order of them."""
+    return filter_audit.audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
