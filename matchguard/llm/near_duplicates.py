@@ -318,6 +318,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("row"), "component_id").distinct()
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     kept = (docs.select(row.alias("row"), "doc_id").join(groups, "row")
-            .groupBy("component_id").agg(F.min(first).alias("first")).select(F.col("first.row").alias("row_of_copies")))
-    return (docs.withColumn("row_of_copies", row).join(kept, "row_of_copies", "left_semi")
-            .dropDuplicates(["row_of_copies"]).drop("row_of_copies"))
+            .groupBy("component_id").agg(F.min(first).alias("first")).select("first.row"))
+    whole = docs.select(F.struct("*").alias("document"), row.alias("row"))
+    return whole.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

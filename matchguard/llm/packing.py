@@ -43,7 +43,7 @@ def word_ids(path: str) -> WordMemory:
         tokenizer = Tokenizer.from_file(path)
 
         def encode(word: bytes) -> bytes:
-            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
 
         _memories[path] = WordMemory(encode)

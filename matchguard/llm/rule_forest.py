@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from matchguard.llm.words import ngrams, text_bytes, word_hashes
 
@@ -24,6 +24,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 MARKS = b"!?;:=()[]{}@~^_\\/"
+LATER_BYTES = bytes(range(0x80, 0xC0))  # those of a UTF-8 character after its first
 
 
 def text_counts(content: bytes) -> tuple[int, ...]:
@@ -45,7 +46,7 @@ def text_counts(content: bytes) -> tuple[int, ...]:
         for i in range(3):
             inside[i:i + len(again)] |= again
         repeated = int(inside.sum())
-    return (len(words), len(joined.decode()), without(SYMBOLS), len(lines) - len(set(lines)), repeated,
+    return (len(words), len(joined.translate(None, LATER_BYTES)), without(SYMBOLS), len(lines) - len(set(lines)), repeated,
             without(CAPITALS), without(MARKS))
 
 
@@ -59,9 +60,9 @@ def rule_counts(text: str = "text") -> Column:
     return _counts(text_bytes(text))
 
 
-def base_failed() -> Column:
+def breaks_base_rules(counts: pd.DataFrame) -> pd.Series:
     """Under 50 words, or more than half of them in repeated windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
 
 
 def rates(counts: np.ndarray) -> np.ndarray:
@@ -160,7 +161,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     picked = (labels.where("quality is not null and doc_id is not null")
               .select(F.col("doc_id").alias("label_id"), (F.col("quality") == 1).alias("good"))
               .orderBy(F.xxhash64("label_id"), "label_id", "good").limit(most))
-    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("label_id")).select("label_id", "text", "good")
+    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
+    return texts.join(F.broadcast(picked), F.col("text_id") == F.col("label_id")).select("label_id", "text", "good")
 
 
 def fit_rule_forest(docs: DataFrame, labels: DataFrame, most: int = 20_000, trees: int = 200,
@@ -170,8 +172,11 @@ def fit_rule_forest(docs: DataFrame, labels: DataFrame, most: int = 20_000, tree
     ``labels`` has doc_id and quality (1 good, 0 bad, null unknown). Without a good
     labelled document the forest is empty and rejects nothing.
     """
+    # Rows that fail the base rules go after the counts are gathered: a filter on counts would
+    # be moved below the join and count every text of the corpus.
     rows = (labelled_sample(docs, labels, most).select("label_id", "good", rule_counts().alias("c"))
-            .select("label_id", "good", "c.*").where(~base_failed()).toPandas().sort_values(["label_id", *COUNTS]))
+            .select("label_id", "good", "c.*").toPandas().sort_values(["label_id", *COUNTS]))
+    rows = rows[~breaks_base_rules(rows)]
     good = rows["good"].to_numpy(dtype=bool)
     if not good.any():
         return RuleForest([], 0)
@@ -181,25 +186,32 @@ def fit_rule_forest(docs: DataFrame, labels: DataFrame, most: int = 20_000, tree
     return forest
 
 
-def with_verdict(counted: DataFrame, forest: RuleForest) -> DataFrame:
-    """Add base_failed, anomaly (0 to 1) and kept to rows that have the counts."""
-    @F.pandas_udf("double")
-    def anomaly(counts: pd.DataFrame) -> pd.Series:
-        if not forest.trees or not len(counts):
-            return pd.Series(np.zeros(len(counts)))
-        return pd.Series(forest.score(rates(counts[list(COUNTS)].to_numpy())))
+def verdict(forest: RuleForest, text: str = "text") -> Column:
+    """The text's counts, base_failed, kept and anomaly (0 to 1) as a struct, from one pass over the text."""
+    fields = [StructField(c, LongType()) for c in COUNTS]
+    result = StructType([*fields, StructField("base_failed", BooleanType()), StructField("kept", BooleanType()),
+                         StructField("anomaly", DoubleType())])
 
-    return (counted.withColumn("base_failed", base_failed())
-            .withColumn("anomaly", anomaly(F.struct(*COUNTS)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= forest.threshold)))
+    @F.pandas_udf(result)
+    def judge(contents: pd.Series) -> pd.DataFrame:
+        found = pd.DataFrame([text_counts(c) for c in contents], columns=list(COUNTS), dtype="int64")
+        found["base_failed"] = breaks_base_rules(found)
+        anomaly = forest.score(rates(found[list(COUNTS)].to_numpy())) if forest.trees and len(found) else 0.0
+        found["kept"] = ~found["base_failed"] & (anomaly <= forest.threshold)
+        found["anomaly"] = anomaly
+        return found
+
+    return judge(text_bytes(text))
 
 
 def judge_documents(docs: DataFrame, forest: RuleForest) -> DataFrame:
     """doc_id, the counts and the verdict of every document; repeated rows stay repeated."""
-    return with_verdict(docs.select("doc_id", rule_counts().alias("c")).select("doc_id", "c.*"), forest)
+    first = [c for c in COUNTS if c not in ("n_capitals", "n_marks")]
+    return docs.select("doc_id", verdict(forest).alias("v")).select(
+        "doc_id", *[f"v.{c}" for c in (*first, "base_failed", "kept", "anomaly", "n_capitals", "n_marks")])
 
 
 def keep_good_documents(docs: DataFrame, forest: RuleForest) -> DataFrame:
     """The documents that pass the rules and the forest, with their columns as they are."""
-    counted = docs.select(F.struct("*").alias("document"), rule_counts().alias("c")).select("document", "c.*")
-    return with_verdict(counted, forest).where("kept").select("document.*")
+    judged = docs.select(F.struct("*").alias("document"), verdict(forest).alias("v"))
+    return judged.where("v.kept").select("document.*")

@@ -15,24 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Remembered words of a worker; a full memory is emptied and filled anew.
-MAX_WORDS = 500_000
+#: Words that a memory holds, some 20 MB. A worker keeps its memories from task to task.
+MAX_WORDS = 100_000
 
 #: Odd multipliers that tell the places of an n-gram's words apart.
 PLACES = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 
 
 class WordMemory(dict):
-    """Word -> bytes worked out by ``code``, bounded in size."""
+    """Word -> bytes worked out by ``code``, bounded in size.
+
+    The first words stay, among them the frequent ones, and rare words that follow are
+    worked out each time. After many such words the texts may have changed, so the memory
+    starts anew.
+    """
 
     def __init__(self, code: Callable[[bytes], bytes]):
         super().__init__()
-        self.code = code
+        self.code, self.missed = code, 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        found = self[word] = self.code(word)
+        found = self.code(word)
+        if len(self) < MAX_WORDS:
+            self[word] = found
+        else:
+            self.missed += 1
+            if self.missed == 10 * MAX_WORDS:
+                self.clear()
+                self.missed = 0
         return found
 
 

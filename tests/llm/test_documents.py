@@ -251,3 +251,46 @@ def test_checksums_of_pieces(docs):
 
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert all(r.c == zlib.crc32(bytes(r.ids)) for r in pieces.withColumn("c", F.crc32("ids")).collect())
+
+
+def test_clashing_columns_and_broken_texts_change_nothing(spark, labelled):
+    """Names that the operators use inside, and bytes that are no UTF-8."""
+    docs, labels = labelled
+    odd = docs.selectExpr("*", "'x' good", "0 label_id", "1 kept", "'y' row", "'z' document", "7 row_of_copies")
+    forest = rule_forest.fit_rule_forest(odd, labels)
+    weights = ngram_classifier.fit_quality_weights(odd, labels)
+    for before, after in [(rule_forest.keep_good_documents(docs, forest), rule_forest.keep_good_documents(odd, forest)),
+                          (ngram_classifier.keep_well_written(docs, weights), ngram_classifier.keep_well_written(odd, weights)),
+                          (near_duplicates.keep_one_of_each(docs), near_duplicates.keep_one_of_each(odd))]:
+        assert after.columns == odd.columns
+        assert sorted(r.doc_id for r in after.collect()) == sorted(r.doc_id for r in before.collect())
+    broken = docs.limit(1).selectExpr("doc_id", "cast(concat(cast('ab ' as binary), X'FF41', X'20C3A9') as string) text", "source")
+    assert rule_forest.judge_documents(broken, forest).first().n_words == 3
+    assert packing.token_pieces(broken, packing.tokenizer_file()).count() == 1
+
+
+def test_fitting_the_rules_counts_labelled_texts_only(labelled):
+    """No filter on counts lies below the join, where it would count every text."""
+    docs, labels = labelled
+    plan = rule_forest.labelled_sample(docs, labels, 10).select("good", rule_forest.rule_counts().alias("c"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("ArrowEvalPython") < text.index("Join")
+
+
+def test_pipeline_from_start_to_end(spark, tmp_path):
+    """Made-up prose, junk and copies: junk and copies go, every other document is packed or thinned."""
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    data, labels = [], []
+    for i in range(300):
+        text, good = words(rng, rng.randint(80, 160)).capitalize() + ".", i % 4 != 0
+        data.append((i, text if good else text.replace(" ", " %%% "), "en", rng.choice(["a", "b"]), 0))
+        labels.append((i, int(good), 0))
+    data += [(1000 + i, *row[1:]) for i, row in enumerate(data[1:40:2])] + [(2000, None, "en", None, 0)]
+    spark.createDataFrame(data, "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in packed}
+    assert ids <= {i for i in range(300) if i % 4} and len(ids) > 120
+    assert all(r.offset + r.length <= packing.CAPACITY for r in packed)
