@@ -8,19 +8,16 @@ fit. Only counts, settings and fitted models reach the driver.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchguard.config import CV_FOLDS, DEFAULT_SEED, RANK_FEATURES, TRAINING_FEATURES
+from matchguard.config import DEFAULT_SEED, RANK_FEATURES, TRAINING_FEATURES
 from matchguard.functions.columns import all_present
-from matchguard.operators import evaluation, sampling, smote as smote_op, training
+from matchguard.operators import evaluation, sampling, smote as smote_op, training, tuning
 from matchguard.plans import models
-from matchguard.session import scratch_path
+from matchguard.session import read_parquet_if_present, scratch_path, work_root
 from matchguard.sources.tables import read_table
 
 KEYS = ["record_id", "pos"]
@@ -174,74 +171,63 @@ def gbt_params(setting: dict) -> dict:
             "minInfoGain": float(setting["min_gain"]) * GAIN_SCALE}
 
 
-def _fold_auc(rows: DataFrame, setting: dict, fold: int, seed: int) -> float:
-    train = sampling.oversample_minority(rows.where(F.col("fold") != fold), KEYS, seed=seed)
-    held = rows.where(F.col("fold") == fold)
-    model = models.classifier_pipeline("gbt", TRAINING_FEATURES, gbt_params(setting),
-                                       invert_ranks=True, seed=seed).fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="banned", rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(model.transform(held)))
-
-
-def search_settings(rows: DataFrame, settings: Sequence[dict], k: int = CV_FOLDS, seed: int = DEFAULT_SEED,
-                    parallelism: int = 8) -> list[dict]:
-    """Mean k-fold AUC of every setting; fits run concurrently, each one distributed."""
-    folded = sampling.stratified_folds(rows, KEYS, k=k, seed=seed).persist()
-    tasks = [(i, f) for i in range(len(settings)) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = list(pool.map(lambda t: _fold_auc(folded, settings[t[0]], t[1], seed), tasks))
-    folded.unpersist()
-    results = []
-    for i, s in enumerate(settings):
-        fold_aucs = [a for (j, _), a in zip(tasks, aucs) if j == i]
-        results.append({**s, "mean_auc": sum(fold_aucs) / len(fold_aucs)})
-    order = sorted(range(len(results)), key=lambda i: (-results[i]["mean_auc"],
-                                                       tuple(results[i][c] for c in GRID)))
-    for r, i in enumerate(order, start=1):
-        results[i]["rank"] = r
-    return results
-
-
 SEARCH_SCHEMA = ("trees int, depth int, rate double, row_share double, feature_share double, "
                  "min_gain double, mean_auc double, rank int")
 
 
-def _search(spark: SparkSession, tables_dir: str, n: int, seed: int):
+def _tuned(spark: SparkSession, tables_dir: str, n: int, seed: int, store: str | None):
+    """The split rows, the ranked settings and the path of the best setting's model.
+
+    ``store`` keeps fold results, settings and model by what the training rows are, so the
+    same rows are never searched or refit twice and other rows never get their results.
+    """
     rows = sampling.train_test_split(raw_rank_rows(spark, tables_dir), KEYS, seed)
     train = rows.where(F.col("part") == "train").drop("part")
-    results = search_settings(train, draw_settings(n, seed), seed=seed)
-    best = next(r for r in results if r["rank"] == 1)
-    final = models.classifier_pipeline("gbt", TRAINING_FEATURES, gbt_params(best), invert_ranks=True,
-                                       seed=seed).fit(sampling.oversample_minority(train, KEYS, seed=seed))
-    path = models.save_model(final, scratch_path(spark, "model-tuned"))
-    table = spark.createDataFrame([tuple(r[c] for c in [*GRID, "mean_auc", "rank"]) for r in results],
-                                  SEARCH_SCHEMA)
-    return rows, table, path
-
-
-def random_search(spark: SparkSession, tables_dir: str, n: int = SEARCH_SIZE,
-                  seed: int = DEFAULT_SEED) -> DataFrame:
+    content = train.agg(F.count("*"), F.bit_xor(F.xxhash64(*train.columns)), F.sum(F.hash(*train.columns))).first()
+    place = f"{store or work_root(spark) + '/settings-search'}/{sha256(f'{seed}:{tuple(content)}'.encode()).hexdigest()[:16]}"
+    model_path, table_path = f"{place}/model-{n}", f"{place}/settings-{n}"
+    table = read_parquet_if_present(spark, table_path)  # written last, so the model is whole
+    if table is None:
+        settings = draw_settings(n, seed)
+        folded = sampling.stratified_folds(train, KEYS, seed=seed)
+        results = tuning.cross_validate(folded, TRAINING_FEATURES, KEYS, settings, f"{place}/folds", seed=seed)
+        ranked = tuning.ranked_settings(results, settings)
+        best = models.classifier_pipeline("gbt", TRAINING_FEATURES, gbt_params(ranked[0]), invert_ranks=True, seed=seed)
+        balanced = sampling.oversample_minority(train, KEYS, seed=seed).withColumn("row", F.xxhash64(*KEYS))
+        models.save_model(best.fit(models.fixed_partitions(balanced, "row")), model_path)
+        spark.createDataFrame([tuple(r[c] for c in [*GRID, "mean_auc", "rank"]) for r in ranked],
+                              SEARCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(table_path)
+        table = spark.read.parquet(table_path)
+    return rows, table, model_path
+
+
+def random_search(spark: SparkSession, tables_dir: str, n: int = SEARCH_SIZE, seed: int = DEFAULT_SEED,
+                  store: str | None = None) -> DataFrame:
     """50 grid settings of the boosted trees ranked by mean 3-fold AUC; the best is refit
-    on all training rows and saved."""
-    return _search(spark, tables_dir, n, seed)[1]
+    on all training rows and saved.
+
+    Fold results are kept in the folder ``store``, by default one of this session: a search
+    that was stopped goes on where it was, and the trainer takes over a finished one.
+    """
+    return _tuned(spark, tables_dir, n, seed, store)[1]
 
 
-def train_abuse_classifier(spark: SparkSession, tables_dir: str, n: int = SEARCH_SIZE,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
+def train_abuse_classifier(spark: SparkSession, tables_dir: str, n: int = SEARCH_SIZE, seed: int = DEFAULT_SEED,
+                           store: str | None = None) -> DataFrame:
     """End-to-end training: split, rebalance, tune, refit, evaluate on held-out rows.
 
-    Writes the tried settings, the test confusion counts and ROC points beside the saved
-    model; returns one row per held-out metric.
+    The model, the tried settings, the test confusion counts and ROC points are written to
+    ``store`` (see ``random_search``). Returns one row per held-out metric.
     """
-    rows, table, path = _search(spark, tables_dir, n, seed)
+    rows, _, path = _tuned(spark, tables_dir, n, seed, store)
     model = models.load_model(path)
     test = models.banned_probability(model, rows.where(F.col("part") == "test"), TRAINING_FEATURES, "score")
-    test = test.select("banned", "score").persist()
+    written = scratch_path(spark, "test-scores")
+    test.select("banned", "score").write.parquet(written)
+    test = spark.read.parquet(written)
     cells = evaluation.confusion_matrix(test, "banned", "score")
     metrics = evaluation.classification_metrics(cells)
     auc = evaluation.roc_auc(test, "banned", "score")
-    table.write.mode("overwrite").parquet(f"{path}-settings")
     cells.write.mode("overwrite").parquet(f"{path}-confusion")
     evaluation.roc_curve(test, "banned", "score").write.mode("overwrite").parquet(f"{path}-roc")
     wide = metrics.withColumn("_k", F.lit(0)).join(auc.withColumn("_k", F.lit(0)), "_k")

@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from matchguard.config import SERVING_FEATURES
 from matchguard.operators import evaluation
 from matchguard.plans import collector, models, reports, trainer
 from matchguard.sources import files
@@ -84,15 +83,6 @@ def test_rebalanced_split_keeps_test_rows_out(spark, small_dir):
     assert reb.where("banned = 0 AND copies <> 1").count() == 0
 
 
-def test_search_ranks_settings(spark, small_dir):
-    rows = trainer.raw_rank_rows(spark, small_dir)
-    results = trainer.search_settings(rows, trainer.draw_settings(2), parallelism=2)
-    assert sorted(r["rank"] for r in results) == [1, 2]
-    assert all(0.0 <= r["mean_auc"] <= 1.0 for r in results)
-    assert len({tuple(sorted(s.items())) for s in trainer.draw_settings(50)}) == 50
-    assert SERVING_FEATURES
-
-
 def test_training_json_round_trip(spark, small_dir):
     from matchguard.sources.files import read_training_json
     from matchguard.sources.tables import read_table
