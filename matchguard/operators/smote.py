@@ -8,19 +8,14 @@ of one row multiply the work:
   of copies (however large) is one point. A row's nearest rows are first its own
   copies (distance 0), then the rows of the nearest other vectors, each vector counting
   as many rows as it has copies.
-* Vectors are projected on one direction (features weighted by their spread) and cut
-  into slabs of width ``w``. A vector is compared with the vectors of its own and the
-  two adjacent slabs; if its k nearest rows are all within ``w``, no vector outside
-  those slabs can be closer (a projection never exceeds the distance), so the answer is
-  exact. The few vectors whose k-th nearest row is farther are compared again with every
-  slab within that distance, which is again exact.
+* Vectors are compared inside cells of space, and with further cells only where these come
+  near enough (``neighbours``).
 * The number of synthetic rows is exact too: parents are ranked in a hashed order and
   the remainder goes to the first ranks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,17 +23,11 @@ from pyspark.sql import functions as F
 
 from matchguard.config import DEFAULT_SEED
 from matchguard.functions.columns import uniform
+from matchguard.operators.neighbours import nearest_neighbours
 from matchguard.operators.sampling import class_counts, hash_rank
 
-SLAB_TARGET = 8
 
-
-def _distance(features: Sequence[str]):
-    return F.sqrt(sum(((F.col(f"x_{f}") - F.col(f"y_{f}")) ** 2 for f in features), F.lit(0.0)))
-
-
-def nearest_vectors(vectors: DataFrame, features: Sequence[str], k: int,
-                    slab_target: int = SLAB_TARGET) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Exact k nearest rows of every vector, as neighbour slots.
 
     ``vectors`` has one row per distinct feature vector: ``vid``, the features and ``m``
@@ -49,48 +38,13 @@ def nearest_vectors(vectors: DataFrame, features: Sequence[str], k: int,
     neighbour's features as y_<feature>. Own copies are not listed (they fill the slots
     below ``x_m - 1``).
     """
-    features = list(features)
-    spread = vectors.agg(*[F.stddev_pop(F.col(f)).alias(f) for f in features],
-                         F.count("*").alias("_n")).first()
-    weights = [float(spread[f] or 0.0) for f in features]
-    norm = math.sqrt(sum(w * w for w in weights)) or 1.0
-    proj = sum((F.col(f) * (w / norm) for f, w in zip(features, weights)), F.lit(0.0))
-    pts = vectors.select("vid", "m", *features, proj.alias("_p"))
-    bounds = pts.agg(F.min("_p").alias("lo"), F.max("_p").alias("hi")).first()
-    lo, hi, n = float(bounds["lo"]), float(bounds["hi"]), int(spread["_n"])
-    width = max((hi - lo) * min(1.0, slab_target * k / max(n, 1)), 1e-9)
-    pts = pts.withColumn("_s", F.floor((F.col("_p") - F.lit(lo)) / F.lit(width)).cast("bigint")).persist()
-
-    xs = pts.select(*[F.col(c).alias(f"x_{c}") for c in ["vid", "m", *features, "_p", "_s"]])
-    ys = pts.select(*[F.col(c).alias(f"y_{c}") for c in ["vid", "m", *features, "_s"]])
-    order = (Window.partitionBy("x_vid").orderBy("distance", "y_vid")
-             .rowsBetween(Window.unboundedPreceding, -1))
-
-    def slots(pairs: DataFrame) -> DataFrame:
-        """Candidates ranked by distance; keeps those that fill some of the k slots."""
-        ranked = (pairs.where(F.col("x_vid") != F.col("y_vid"))
-                  .withColumn("distance", _distance(features))
-                  .withColumn("lo", F.coalesce(F.sum("y_m").over(order), F.lit(0)) + F.col("x_m") - 1))
-        return ranked.where(F.col("lo") < k).withColumn("hi", F.least(F.col("lo") + F.col("y_m"), F.lit(k)))
-
-    # Vectors whose own copies fill all k slots need no search at all.
-    searching = xs.where(F.col("x_m") - 1 < k)
-    near = searching.withColumn("_probe", F.explode(F.array(F.col("x__s") - 1, F.col("x__s"), F.col("x__s") + 1)))
-    first = slots(near.join(ys, F.col("_probe") == F.col("y__s"))).persist()
-    reach = first.groupBy("x_vid").agg(
-        F.max("hi").alias("_filled"), F.max("distance").alias("_kth"))
-    settled = reach.where((F.col("_filled") >= k) & (F.col("_kth") <= F.lit(width))).select("x_vid")
-    exact_first = first.join(settled, "x_vid", "left_semi")
-
-    unsettled = searching.join(settled, "x_vid", "left_anti").join(reach, "x_vid", "left")
-    radius = F.when(F.col("_filled") >= k, F.col("_kth")).otherwise(F.lit(hi - lo + width))
-    wide = unsettled.withColumns({
-        "_from": F.floor((F.col("x__p") - radius - F.lit(lo)) / F.lit(width)).cast("bigint"),
-        "_to": F.floor((F.col("x__p") + radius - F.lit(lo)) / F.lit(width)).cast("bigint"),
-    }).withColumn("_probe", F.explode(F.sequence("_from", "_to")))
-    second = slots(wide.drop("_filled", "_kth", "_from", "_to").join(ys, F.col("_probe") == F.col("y__s")))
-    cols = ["x_vid", "lo", "hi", "y_vid", *[f"y_{f}" for f in features]]
-    return exact_first.select(*cols).unionByName(second.select(*cols))
+    near = nearest_neighbours(vectors, "vid", features, k).withColumnsRenamed({"x": "x_vid", "y": "y_vid"})
+    near = (near.join(vectors.select(F.col("vid").alias("x_vid"), F.col("m").alias("x_m")), "x_vid")
+            .join(vectors.select(*[F.col(c).alias(f"y_{c}") for c in ["vid", "m", *features]]), "y_vid"))
+    nearer = Window.partitionBy("x_vid").orderBy("distance", "y_vid").rowsBetween(Window.unboundedPreceding, -1)
+    slots = near.withColumn("lo", F.coalesce(F.sum("y_m").over(nearer), F.lit(0)) + F.col("x_m") - 1).where(F.col("lo") < k)
+    return slots.select("x_vid", "lo", F.least(F.col("lo") + F.col("y_m"), F.lit(k)).alias("hi"),
+                        "y_vid", *[f"y_{f}" for f in features])
 
 
 def smote(train: DataFrame, features: Sequence[str], keys: Sequence[str] = ("record_id", "pos"),
