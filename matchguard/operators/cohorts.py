@@ -19,6 +19,7 @@ from matchguard.config import STAT_FEATURES
 from matchguard.functions.columns import nan_to_null
 from matchguard.functions.stats import t_two_sided_udf
 from matchguard.operators.ranking import exact_quantiles, quantiles_from_histogram
+from matchguard.session import work_root
 
 LABEL = "banned"
 
@@ -212,6 +213,7 @@ def feature_distributions(pop: DataFrame, features: Sequence[str] = STAT_FEATURE
     size is the number of distinct values rather than the number of rows. Quartiles are
     exact and located with distributed running counts.
     """
+    work_root(pop.sparkSession)
     keys = [LABEL, "feature"]
     hist = (_long(pop, features, [LABEL]).groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
             .checkpoint(eager=True))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,14 +67,17 @@ def match_participants(
     features: Sequence[str] = STAT_FEATURES,
     modes: Sequence[str] | None = None,
     eligible: Callable[[Column], Column] | None = None,
+    also: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One stats row per player per stored match, read from the match's first document.
 
     Columns: match_id, gameMode, playerId and the chosen stats; NaN reads as null. Only
     matches of ``modes`` and stats that pass ``eligible`` give rows, if these are set.
     Both apply inside the document, so what they drop is not shuffled; a document left
-    without participants still counts as its match's first.
+    without participants still counts as its match's first. ``also`` names further columns
+    and the fields of the document they come from.
     """
+    also = dict(also or {})
     mode, items = F.col("data.attributes.gameMode"), participant_items(F.col("included"))
     if modes is not None:
         items = F.when(mode.isin(list(modes)), items)
@@ -83,10 +86,10 @@ def match_participants(
         parts = F.filter(parts, eligible)
     parts = F.transform(parts, lambda s: F.struct(*[s[c].alias(c) for c in ("playerId", *features)]))
     stored = (docs.select(stored_match_id().alias("match_id"), "landed_at", "doc_id", mode.alias("gameMode"),
-                          items.alias("items"))
+                          items.alias("items"), *[F.col(path).alias(name) for name, path in also.items()])
               .withColumn("items", parts))
-    return first_documents(stored).select("match_id", "gameMode", F.inline("items")).select(
-        "match_id", "gameMode", "playerId",
+    return first_documents(stored).select("match_id", "gameMode", *also, F.inline("items")).select(
+        "match_id", "gameMode", "playerId", *also,
         *[nan_to_null(f).alias(f) if f in DOUBLE_FEATURES else F.col(f) for f in features],
     )
 
@@ -114,6 +117,13 @@ def activity_filter(
     return df.where(is_active(F.col("damageDealt"), F.col("timeSurvived"), min_damage, min_survival))
 
 
+def eligible_participants(docs: DataFrame, features: Sequence[str] = STAT_FEATURES,
+                          also: Mapping[str, str] | None = None) -> DataFrame:
+    """``match_participants`` of the models' game modes that show real activity."""
+    return match_participants(docs, features, MODEL_GAME_MODES,
+                              lambda s: is_active(s["damageDealt"], s["timeSurvived"]), also)
+
+
 def tag_provenance(docs: DataFrame) -> DataFrame:
     """Provenance tag of each match's first stored document, and how many documents it has."""
     first = F.min(F.struct("landed_at", "doc_id", "pipeline_settings")).alias("first")

@@ -13,9 +13,9 @@ Groups must be few (features, models); values may be as many as the data holds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchguard.functions.columns import nan_to_null
@@ -62,6 +62,39 @@ def running_totals(hist: DataFrame, groups: Sequence[str], value: str,
     return out.drop("_slice", *[f"_off_{w}" for w in weights])
 
 
+def sums_before(rows: DataFrame, group: str, order: Sequence[str], sums: Mapping[str, Column],
+                least: Mapping[str, Column]) -> DataFrame:
+    """Running sums within many groups, of which some may be very large.
+
+    Adds for each of ``sums`` ``before_<name>``, over the group's earlier rows in ``order``,
+    and ``all_<name>``, over the whole group; for each of ``least`` its smallest value in the
+    group. Rows are cut into slices by group and order, so a large group is spread over many
+    tasks. Only groups that a slice border cuts need totals of other slices: at most two
+    rows for each border, which are broadcast.
+    """
+    spark = rows.sparkSession
+    work_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    given = rows.withColumns({f"_{c}": v for c, v in {**sums, **least}.items()})
+    sliced = given.repartitionByRange(n, group, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    totals = sliced.groupBy(group, "_slice").agg(*[F.sum(f"_{c}").alias(c) for c in sums], *[F.min(f"_{c}").alias(c) for c in least])
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (totals.withColumn("_slices", F.count("*").over(whole)).select(
+        group, "_slice", "_slices", *[F.sum(c).over(earlier).alias(f"_off_{c}") for c in sums],
+        *[F.sum(c).over(whole).alias(f"_sum_{c}") for c in sums], *[F.min(c).over(whole).alias(f"_least_{c}") for c in least])
+        .where("_slices > 1").drop("_slices"))
+    here = Window.partitionBy("_slice", group)
+    above = here.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    found = sliced.join(F.broadcast(cut), [group, "_slice"], "left").select(
+        *rows.columns,
+        *[(F.coalesce(F.sum(f"_{c}").over(above), zero) + F.coalesce(f"_off_{c}", zero)).alias(f"before_{c}") for c in sums],
+        *[F.coalesce(F.col(f"_sum_{c}"), F.sum(f"_{c}").over(here)).alias(f"all_{c}") for c in sums],
+        *[F.coalesce(F.col(f"_least_{c}"), F.min(f"_{c}").over(here)).alias(c) for c in least])
+    return found
+
+
 def population_percentile(means: DataFrame, population: DataFrame, features: Sequence[str],
                           key: str = "playerId") -> DataFrame:
     """Percentile rank of each (key, feature) mean among the population's rows.

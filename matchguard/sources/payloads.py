@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from matchguard.schemas import MATCH_PAYLOAD, PAYLOAD_SHAPE
 
 STATUSES = ("ok", "empty", "malformed", "error_payload", "missing_key")
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {"allowSingleQuotes": "false"}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", **_STRICT}
 
 
 def file_match_id(path: str = "path"):
@@ -27,7 +28,7 @@ def is_one_json_value(body: str = "body") -> Column:
     only element and once as an object's member: whatever could end one of them early is
     an error in the other.
     """
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
     member = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string, _corrupt_record string", _OPTIONS)
     return F.coalesce((F.size(alone) == 1) & member["_corrupt_record"].isNull(), F.lit(False))
 
@@ -45,7 +46,7 @@ def parse_match_payloads(files: DataFrame) -> DataFrame:
     body = F.col("body")
     blank = body.isNull() | body.rlike(r"^\s*$")
     shape = F.from_json(body, PAYLOAD_SHAPE, _OPTIONS)
-    members = F.map_keys(F.from_json(body, "map<string,string>"))
+    members = F.map_keys(F.from_json(body, "map<string,string>", _STRICT))
     shaped = files.withColumns({"payload": F.from_json(body, MATCH_PAYLOAD, _OPTIONS), "_shape": shape})
     usable = (F.col("_shape._corrupt_record").isNull() & F.col("_shape.data").isNotNull()
               & F.col("_shape.included").isNotNull())

@@ -50,6 +50,7 @@ def test_status_depends_on_completeness_and_shape_alone(spark):
         OK_BODY + ", 1": "malformed", '{"errors": null}': "error_payload", '{"errors": [], "data": null}': "missing_key",
         '{"data": {}, "included": {}}': "missing_key", '{"data": "{}", "included": []}': "missing_key", "7": "missing_key",
         '{"data": {}, "included": []}': "ok", "null": "missing_key",
+        "{'data': {}, 'included': []}": "malformed", "['a']": "malformed",
     }
     rows = [(i, f"landing/steam/2026-02-01/t{i}.json", body) for i, body in enumerate(cases)]
     df = spark.createDataFrame(rows, "file_id long, path string, body string").selectExpr(
