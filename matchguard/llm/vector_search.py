@@ -5,6 +5,9 @@ walks the tree best bin first: a priority queue holds the branches it has passed
 centre on top, and leaves are taken from it until enough are visited. How many that takes
 is calibrated: some queries are answered exactly, and visits widen until the leaves in
 reach hold the wanted share of their true neighbours.
+
+The branches of the root are regions. A query travels once to each region where it visits
+leaves, with the list of these leaves, and is compared with the region's vectors in blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,8 @@ from matchguard.session import work_root
 
 BRANCHES = 16
 LEAF_SAMPLE = 48
-BLOCK = 512
+#: Vectors and queries that are compared at once.
+BLOCK, QUERY_BLOCK = 4096, 512
 
 
 def packed_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding") -> DataFrame:
@@ -105,6 +110,18 @@ class Tree:
                         waiting.append((child, mine))
         return found
 
+    def regions(self) -> np.ndarray:
+        """For each leaf the first branch that leads to it."""
+        found = np.zeros(max(self.leaves, 1), dtype=np.int64)
+        waiting = [(child, i) for i, child in enumerate(self.nodes[0][1])] if self.nodes else []
+        while waiting:
+            at, region = waiting.pop()
+            if at < 0:
+                found[-1 - at] = region
+            else:
+                waiting += [(child, region) for child in self.nodes[at][1]]
+        return found
+
     def best_first(self, point: np.ndarray, visits: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
         """The first ``visits`` leaves from a queue of branches, nearest centre first.
 
@@ -134,51 +151,56 @@ def fit_tree(packed: DataFrame, most: int = 20_000, seed: int = 3) -> Tree:
     return tree
 
 
-def blocks(placed: DataFrame) -> DataFrame:
-    """(leaf, ids, vectors): the rows (leaf, part, vec_id, vector) of a leaf in blocks of bounded size."""
-    dealt = placed.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "vec_id")
+def blocks(placed: DataFrame, size: int, mark: str) -> DataFrame:
+    """(region, ids, vectors, marks): the rows (region, part, mark, vec_id, vector) of a region in
+    blocks of at most ``size``, ordered by ``mark``, a binary column of one length."""
+    dealt = placed.repartition("region", "part").sortWithinPartitions("region", "part", mark, "vec_id")
 
     def gather(rows: Iterator[tuple]) -> Iterator[tuple]:
-        leaf, ids, held = None, [], []
-        for at, vec_id, vector in rows:
-            if ids and (at != leaf or len(ids) == BLOCK):
-                yield leaf, np.array(ids, dtype="<i8").tobytes(), b"".join(held)
-                ids, held = [], []
-            leaf = at
-            ids.append(vec_id), held.append(vector)
-        if ids:
-            yield leaf, np.array(ids, dtype="<i8").tobytes(), b"".join(held)
+        for region, own in groupby(rows, key=lambda row: row[0]):
+            for some in batched(own, size):
+                _, ids, vectors, marks = zip(*some)
+                yield region, np.array(ids, dtype="<i8").tobytes(), b"".join(vectors), b"".join(marks)
 
-    return map_rows(dealt, {c: c for c in ("leaf", "vec_id", "vector")}, "leaf bigint, ids binary, vectors binary", gather)
+    return map_rows(dealt, {c: c for c in ("region", "vec_id", "vector", mark)},
+                    "region int, ids binary, vectors binary, marks binary", gather)
 
 
 def leaf_sizes(index: DataFrame) -> dict[int, int]:
     """How many different vec_ids each leaf of the index holds."""
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        yield from ((leaf, len(np.unique(np.frombuffer(ids, dtype="<i8")))) for leaf, ids in rows)
+        for ids, leaves in rows:
+            pairs = np.unique(np.stack([np.frombuffer(leaves, dtype="<i4"), np.frombuffer(ids, dtype="<i8")]), axis=1)
+            yield from zip(*(x.tolist() for x in np.unique(pairs[0], return_counts=True)))
 
-    counted = map_rows(index, {c: c for c in ("leaf", "ids")}, "leaf bigint, n bigint", count)
+    counted = map_rows(index, {c: c for c in ("ids", "marks")}, "leaf bigint, n bigint", count)
     return {leaf: n for leaf, n in counted.groupBy("leaf").sum("n").collect()}
 
 
 def nearest_in_blocks(pairs: DataFrame, k: int) -> DataFrame:
-    """(query_id, vec_id, score): each query's k nearest within every pair of a query and a vector block."""
+    """(query_id, vec_id, score): each query's k nearest within every pair of a query block and a vector block.
+
+    ``wanted`` has a bit for each leaf and query: only vectors of these leaves count.
+    """
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for query_ids, queries, ids, vectors in rows:
+        for query_ids, queries, wanted, ids, vectors, leaves in rows:
             query_ids, ids = np.frombuffer(query_ids, dtype="<i8"), np.frombuffer(ids, dtype="<i8")
             asked = unit(np.frombuffer(queries, dtype="<f8").reshape(len(query_ids), -1))
             given = unit(np.frombuffer(vectors, dtype="<f8").reshape(len(ids), -1))
-            rough = asked @ given.T
-            rough[query_ids[:, None] == ids[None, :]] = -np.inf
-            last = np.partition(rough, max(len(ids) - k, 0), axis=1)[:, max(len(ids) - k, 0)]
-            for i, query_id in enumerate(query_ids.tolist()):
-                near = np.flatnonzero((rough[i] >= last[i] - 1e-9) & (rough[i] > -2))
+            wanted = np.unpackbits(np.frombuffer(wanted, dtype=np.uint8).reshape(len(query_ids), -1), axis=1).astype(bool)
+            leaves = np.frombuffer(leaves, dtype="<i4")
+            for some in np.array_split(np.arange(len(query_ids)), -(-len(query_ids) // 32)):
+                rough = asked[some] @ given.T
+                rough[~wanted[some][:, leaves] | (query_ids[some, None] == ids)] = -np.inf
+                last = np.partition(rough, max(len(ids) - k, 0), axis=1)[:, max(len(ids) - k, 0), None]
+                query, near = np.nonzero((rough >= last - 1e-9) & (rough > -2))
                 # The same sum for equal vectors wherever they lie, so that ties are ties.
-                exact = (given[near] * asked[i]).sum(axis=1)
-                for at in np.lexsort((ids[near], -exact))[:k].tolist():
-                    yield query_id, int(ids[near[at]]), float(exact[at])
+                exact = (given[near] * asked[some][query]).sum(axis=1)
+                order = np.lexsort((ids[near], -exact, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+                yield from zip(query_ids[some][query[order]].tolist(), ids[near[order]].tolist(), exact[order].tolist())
 
-    return map_rows(pairs, {c: c for c in ("query_ids", "queries", "ids", "vectors")},
+    return map_rows(pairs, {c: c for c in ("query_ids", "queries", "wanted", "ids", "vectors", "marks")},
                     "query_id bigint, vec_id bigint, score double", compare)
 
 
@@ -206,36 +228,44 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     packed = packed.where(F.col("dims") == common.dims)
     tree = fit_tree(packed)
+    region_of = tree.regions()
 
     def place(rows: Iterator[tuple]) -> Iterator[tuple]:
         while batch := [row for _, row in zip(range(4096), rows)]:
-            leaves = tree.leaf_of(unit(matrix([v for _, v in batch]))).tolist()
-            yield from ((leaf, *row) for leaf, row in zip(leaves, batch))
+            leaves = tree.leaf_of(unit(matrix([v for _, v in batch])))
+            yield from ((region, mark.tobytes(), *row) for region, mark, row in
+                        zip(region_of[leaves].tolist(), leaves.astype("<i4"), batch))
 
-    placed = map_rows(packed, {c: c for c in ("vec_id", "vector")}, "leaf bigint, vec_id bigint, vector binary", place)
-    # A leaf with very many vectors is dealt out in parts.
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (8 * BLOCK)).alias("parts"))
-    index = blocks(placed.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))).checkpoint()
+    placed = map_rows(packed, {c: c for c in ("vec_id", "vector")}, "region int, leaf binary, vec_id bigint, vector binary", place)
+    # A region with very many vectors is dealt out in parts.
+    sizes = placed.groupBy("region").agg(F.ceil(F.count("*") / (4 * BLOCK)).alias("parts"))
+    index = blocks(placed.join(F.broadcast(sizes), "region").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")),
+                   BLOCK, "leaf").checkpoint()
 
     asked = packed_vectors(queries).where(F.col("dims") == common.dims)
     trial = asked.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(calibration).collect()
     if not trial:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     ids, given = np.array([r.vec_id for r in trial], dtype="<i8").tobytes(), b"".join(r.vector for r in trial)
-    exact = top(nearest_in_blocks(index.select(F.lit(ids).alias("query_ids"), F.lit(given).alias("queries"), "ids", "vectors"), k), k)
+    everywhere = np.packbits(np.ones((len(trial), tree.leaves), dtype=bool), axis=1).tobytes()
+    exact = top(nearest_in_blocks(index.select(F.lit(ids).alias("query_ids"), F.lit(given).alias("queries"),
+                                               F.lit(everywhere).alias("wanted"), "ids", "vectors", "marks"), k), k)
     near = exact.join(placed.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").collect()
     order = {r.vec_id: {leaf: n for n, leaf in enumerate(tree.best_first(unit(matrix([r.vector]))[0], tree.leaves), 1)}
              for r in trial}
-    needed = sorted(order[r.query_id][r.leaf] for r in near) or [1]
+    needed = sorted(order[r.query_id][int.from_bytes(r.leaf, "little")] for r in near) or [1]
     visits = needed[min(int(np.ceil(recall * len(needed))), len(needed)) - 1]
     held = leaf_sizes(index)
 
     def route(rows: Iterator[tuple]) -> Iterator[tuple]:
         for vec_id, vector in rows:
-            for leaf in tree.best_first(unit(matrix([vector]))[0], visits, held, k + 1):
-                yield leaf, vec_id, vector
-
-    routed = map_rows(asked, {c: c for c in ("vec_id", "vector")}, "leaf bigint, vec_id bigint, vector binary", route)
-    groups = blocks(routed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(16)))).select(
-        "leaf", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    return top(nearest_in_blocks(groups.join(index, "leaf"), k), k).select("query_id", "rank", "vec_id", "score")
+            leaves = tree.best_first(unit(matrix([vector]))[0], visits, held, k + 1)
+            wanted = np.zeros(tree.leaves, dtype=bool)
+            wanted[leaves] = True
+            yield from ((region, np.packbits(wanted).tobytes(), vec_id, vector) for region in set(region_of[leaves].tolist()))
+
+    routed = map_rows(asked, {c: c for c in ("vec_id", "vector")}, "region int, wanted binary, vec_id bigint, vector binary", route)
+    spread = routed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(8)))
+    groups = blocks(spread, QUERY_BLOCK, "wanted").select(
+        "region", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("marks").alias("wanted"))
+    return top(nearest_in_blocks(groups.join(index, "region"), k), k).select("query_id", "rank", "vec_id", "score")
