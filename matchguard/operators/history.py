@@ -15,6 +15,12 @@ from matchguard.operators.profiles import recent_distinct_matches
 HISTORY_COLUMNS = ["playerId", "match_id", "match_pos", "gameMode", *SERVING_FEATURES]
 
 
+def recent_history(lookups: DataFrame, participants: DataFrame, n: int = RECENT_MATCHES) -> DataFrame:
+    """The rows of ``participants`` among each player's ``n`` most recent listed matches."""
+    recent = recent_distinct_matches(lookups, n)
+    return recent.join(participants, ["match_id", "playerId"], "inner").select(*HISTORY_COLUMNS)
+
+
 def player_match_history(
     lookups: DataFrame,
     docs: DataFrame,
@@ -30,7 +36,6 @@ def player_match_history(
     before any shuffle. Each player contributes at most ``n`` rows, so the join has no
     hot key even for the most active account.
     """
-    recent = recent_distinct_matches(lookups, n)
     parts = match_participants(docs, SERVING_FEATURES, modes, lambda s: is_active(
         s["damageDealt"], s["timeSurvived"], min_damage, min_survival))
-    return recent.join(parts, ["match_id", "playerId"], "inner").select(*HISTORY_COLUMNS)
+    return recent_history(lookups, parts, n)

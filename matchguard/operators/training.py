@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchguard.config import RANK_FEATURES, STAT_FEATURES, TRAINING_FEATURES
 from matchguard.functions.columns import all_present, reciprocal
+from matchguard.operators.profiles import is_banned, latest_items, profile_items
 
 LABELS = {"normal": 0, "banned": 1}
 
@@ -70,3 +71,19 @@ def select_features(df: DataFrame, features: Sequence[str] = TRAINING_FEATURES,
     """Complete rows as (key, ordered feature array of doubles, label)."""
     return drop_incomplete(df, features).select(
         key, F.array(*[F.col(f).cast("double") for f in features]).alias("features"), label)
+
+
+def label_participants(participants: DataFrame, lookups: DataFrame,
+                       features: Sequence[str] = TRAINING_FEATURES) -> DataFrame:
+    """Training rows from stored matches: each player's row with the player's own ban label.
+
+    The label is the latest successful lookup's ban status on any platform; players without
+    one have no label and no rows. Neither the cohort a match was collected for nor who else
+    played in it matters. Rows that miss a feature or have a rank of 0 are dropped, ranks are
+    inverted. Columns: match_id, playerId, the features, banned.
+    """
+    latest = latest_items(profile_items(lookups).select("playerId", "requested_at", "request_id", "pos", "banType"), ["playerId"])
+    labels = latest.select("playerId", is_banned().cast("int").alias("banned"))
+    complete = invert_ranks(participants.where(all_present(features)))
+    complete = complete.where(all_present([r for r in RANK_FEATURES if r in features]))
+    return complete.join(labels, "playerId").select("match_id", "playerId", *features, "banned")

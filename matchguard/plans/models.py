@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchguard.config import DEFAULT_SEED, RANK_FEATURES, SERVING_FEATURES
 from matchguard.functions.columns import all_present
-from matchguard.operators import sampling, training
+from matchguard.operators import isolation, sampling, training
 from matchguard.session import path_exists, scratch_path, work_root
 from matchguard.sources.tables import read_table
 
@@ -205,3 +205,15 @@ def score_arrivals_with_models(spark: SparkSession, tables_dir: str, model_dir:
     scores = {"gbt": "probability_gbt", "rf": "probability_rf"}
     scoring.score_on_arrival(spark, tables_dir, model_scorer(models), scores, f"{root}/scored", f"{root}/ckpt")
     return scoring.scored_rows(spark, f"{root}/scored")
+
+
+def isolation_forest_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """How unusual every complete population row is, by a forest that needs no ban labels.
+
+    The forest is saved to ``model_path`` (by default a new folder of this session), from
+    where ``isolation.load_forest`` takes it to score players' matches.
+    """
+    rows = training.drop_incomplete(read_table(spark, tables_dir, "population"), SERVING_FEATURES).select("row_id", *SERVING_FEATURES)
+    path = isolation.save_forest(isolation.fit_isolation_forest(rows, SERVING_FEATURES, "row_id"),
+                                 model_path or scratch_path(spark, "model-isolation"))
+    return rows.select("row_id", isolation.isolation_score(isolation.load_forest(spark, path), SERVING_FEATURES).alias("score"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchguard.config import DEFAULT_SEED, RANK_FEATURES, TRAINING_FEATURES
 from matchguard.functions.columns import all_present
 from matchguard.operators import evaluation, sampling, smote as smote_op, training, tuning
+from matchguard.operators.matches import eligible_participants
 from matchguard.plans import models
 from matchguard.session import read_parquet_if_present, scratch_path, work_root
 from matchguard.sources.tables import read_table
@@ -89,6 +90,17 @@ def prepare_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_rows(spark, tables_dir)
 
 
+def label_stored_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collected matches as labeled training rows, written as a table for the trainer
+    with the rows per class beside it."""
+    parts = eligible_participants(read_table(spark, tables_dir, "match_docs"), TRAINING_FEATURES)
+    path = scratch_path(spark, "labeled-matches")
+    training.label_participants(parts, read_table(spark, tables_dir, "player_lookups")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    rows.groupBy("banned").count().coalesce(1).write.parquet(f"{path}-classes")
+    return rows
+
+
 def _balance(rows: DataFrame, weight: str | None = None) -> DataFrame:
     w = F.col(weight) if weight else F.lit(1)
     agg = rows.agg(F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("total"),
