@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchguard.llm.rule_forest import labelled_sample
-from matchguard.llm.words import WordMemory, hash_bytes, map_rows, ngrams, text_bytes
+from matchguard.llm.words import MAX_WORDS, WordMemory, hash_bytes, map_rows, ngrams, text_bytes
 
 BITS = 18
 PARTS = re.compile(rb"[a-z\x80-\xff]+|[0-9]+|[^a-z0-9\x80-\xff]+")
@@ -32,7 +32,7 @@ def word_parts(word: bytes) -> bytes:
     return b"".join(map(hash_bytes, parts))
 
 
-_parts = WordMemory(word_parts)
+_parts = WordMemory(word_parts, 2 * MAX_WORDS)
 
 
 def features(content: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchguard.llm.words import WordMemory, map_rows, text_bytes
+from matchguard.llm.words import MAX_WORDS, WordMemory, map_rows, text_bytes
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -46,7 +46,7 @@ def word_ids(path: str) -> WordMemory:
             ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        _memories[path] = WordMemory(encode)
+        _memories[path] = WordMemory(encode, 5 * MAX_WORDS)
     return _memories[path]
 
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a memory holds, some 20 MB. A worker keeps its memories from task to task.
+#: Words that a memory holds unless told otherwise, some 20 MB. A worker keeps its memories
+#: from task to task, so only those whose words are costly to work out should hold more.
 MAX_WORDS = 100_000
 
 #: Odd multipliers that tell the places of an n-gram's words apart.
@@ -30,17 +31,17 @@ class WordMemory(dict):
     starts anew.
     """
 
-    def __init__(self, code: Callable[[bytes], bytes]):
+    def __init__(self, code: Callable[[bytes], bytes], most: int = MAX_WORDS):
         super().__init__()
-        self.code, self.missed = code, 0
+        self.code, self.most, self.missed = code, most, 0
 
     def __missing__(self, word: bytes) -> bytes:
         found = self.code(word)
-        if len(self) < MAX_WORDS:
+        if len(self) < self.most:
             self[word] = found
         else:
             self.missed += 1
-            if self.missed == 10 * MAX_WORDS:
+            if self.missed == 10 * self.most:
                 self.clear()
                 self.missed = 0
         return found
