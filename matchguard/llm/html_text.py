@@ -4,7 +4,8 @@ A page becomes a list of text blocks, each with its path of block elements from
 Text length and punctuation are added up per path; a path's ratio is what its blocks hold
 on average. Ratios are smoothed over neighbouring blocks, fused, and paths above a
 threshold are content. The element that holds the content gives the article, of which
-every block is kept, headings and one-word paragraphs too.
+every block is kept, headings and one-word paragraphs too. An element inside the article whose id only
+mentions page furniture has paths of its own, and their punctuation decides whether it stays.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ BLOCKS = frozenset(
     " footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary"
     " table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is never text of the page.
-RAW = frozenset("script style noscript template svg iframe textarea select title button object canvas math"
-                " audio video xmp noembed noframes datalist".split())
+RAW = frozenset("script style noscript template svg iframe textarea select title button object canvas"
+                " annotation annotation-xml audio video xmp noembed noframes datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Page furniture by element, and by the words in an element's class, id or role.
 FURNITURE = frozenset("nav aside footer form menu dialog head search".split())
@@ -46,16 +47,38 @@ WORDY = frozenset("comment comments consent cookie cookies disqus gdpr notice re
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: What an inline element with a furniture name holds if it is wrapped around the article.
 WRAPPED = re.compile(r"<(?:article|main|h1)[\s>]", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: Ends the names of elements in the article that may be furniture.
+DOUBT = "?"
 PUNCTUATION = re.compile(r"[.,;:!?…،。、，！？；：]")
 
 
-def named_words(attributes: str) -> set[str]:
-    """The words in an element's class, id and role."""
-    return {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+def named_words(attributes: str, names: tuple[str, ...] = ("class", "id", "role")) -> set[str]:
+    """The words in an element's class, id and role, or in some of them."""
+    return {w for m in NAMED.finditer(attributes) if m[1].lower() in names
+            for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())}
+
+
+def only_mentions(attributes: str) -> bool:
+    """Whether furniture words stand in the id alone and among others there, as in 'social-effects'.
+
+    Ids inside an article are often made from its headings, so this tells little.
+    """
+    return (not HIDDEN.search(attributes) and FURNITURE_WORDS.isdisjoint(named_words(attributes, ("class", "role")))
+            and not named_words(attributes, ("id",)) - {""} <= FURNITURE_WORDS)
+
+
+def end_of_element(page: str, name: str, at: int) -> int | None:
+    """Where the closing tag of an element opened before ``at`` ends, elements of its name inside it skipped."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I).finditer(page, at):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            return tag.end()
+    return None
 
 
 def is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
@@ -114,9 +137,13 @@ def without_furniture(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]]
 
 
 def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
-    """Blocks outside page furniture, in order: ids and names of the elements around each, and its text."""
+    """Blocks outside page furniture, in order: ids and names of the elements around each, and its text.
+
+    Names of elements that may be furniture end in ``DOUBT``, so their blocks have paths of their own.
+    """
     stack: list[tuple[str, int]] = []  # name, id
     suspects: dict[int, tuple[str, str]] = {}
+    doubtful: set[int] = set()
     blocks, run, count, at = [], [], 0, 0
 
     def close() -> None:
@@ -124,7 +151,7 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
             text = " ".join("".join(run).split())
             run.clear()
             if text:
-                blocks.append((tuple(s[1] for s in stack), tuple(s[0] for s in stack), text))
+                blocks.append((tuple(s[1] for s in stack), tuple(s[0] + DOUBT * (s[1] in doubtful) for s in stack), text))
 
     def add(text: str) -> None:
         run.append(unescape(text))
@@ -164,9 +191,9 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
             continue
         if name not in BLOCKS:
             if not closing and name not in VOID and attributes and is_furniture(name, attributes, True):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                if end and not WRAPPED.search(page, at, end.start()) and 2 * (end.start() - at) < len(page):
-                    at = end.end()
+                end = not only_mentions(attributes) and end_of_element(page, name, at)
+                if end and not WRAPPED.search(page, at, end) and 2 * (end - at) < len(page):
+                    at = end
             continue
         close()
         if closing:
@@ -191,9 +218,25 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
             inside = any(s[0] == "article" for s in stack)
             stack.append((name, count))
             if is_furniture(name, attributes, inside):
-                suspects[count] = name, attributes
+                if not inside or name in FURNITURE or not only_mentions(attributes):
+                    suspects[count] = name, attributes
+                elif name not in PARTS:
+                    doubtful.add(count)
     close()
-    return without_furniture(blocks, suspects)
+    return without_lists_of_words(without_furniture(blocks, suspects))
+
+
+def without_lists_of_words(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]]) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
+    """The blocks without doubtful elements whose paths hold less than a punctuation mark a block, headings aside.
+
+    Sections of an article hold sentences; buttons and lists of further pages hold words.
+    """
+    marks: dict[tuple[str, ...], list[int]] = defaultdict(list)
+    doubted = lambda path: next((path[:n + 1] for n, name in enumerate(path) if name.endswith(DOUBT)), None)
+    for ids, path, text in blocks:
+        if (at := doubted(path)) and HEADINGS.isdisjoint(path):
+            marks[ids[:len(at)]].append(len(PUNCTUATION.findall(text)))
+    return [b for b in blocks if not (at := doubted(b[1])) or sum(held := marks[b[0][:len(at)]]) >= len(held)]
 
 
 def content_paths(blocks: list[tuple[tuple[int, ...], tuple[str, ...], str]]) -> set[tuple[str, ...]]:

@@ -53,6 +53,19 @@ def test_a_lead_outside_the_body_is_kept():
     assert html_text.main_text(page) == "\n\n".join(["Title", "The lead.", PROSE.strip(), PROSE.strip()])
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<h2 id="related-work">Related work</h2>', "Related work"),
+    ('<section id="social-effects"><h2>Social effects</h2><p>They are few.</p></section>', "Social effects\n\nThey are few."),
+    ('<section id="share-buttons-top"><h2>Share</h2><p>Mail</p><p>Print</p></section>', None),
+    ('<div id="comments"><p>Reader: I agree, really.</p></div>', None),
+    ("<p>So <math><mi>x</mi> = <mn>2</mn></math> holds.</p>", "So x = 2 holds."),
+    ('<p>Kept. <span class="ad"><span>Buy</span> this now</span></p>', "Kept."),
+    ('<p>See <span id="form-of-life">the form</span>.</p>', "See the form.")])
+def test_parts_of_an_article_are_judged_by_more_than_a_word_in_their_id(part, text):
+    page = f"<body><article><p>{PROSE}</p>{part}<p>{PROSE}</p></article></body>"
+    assert html_text.main_text(page) == "\n\n".join(filter(None, [PROSE.strip(), text, PROSE.strip()]))
+
+
 def test_long_comments_do_not_replace_a_short_article():
     page = f'<article><p>A short post, really.</p></article><div class="comments"><p>{PROSE}</p></div>'
     assert html_text.main_text(page) == "A short post, really."
