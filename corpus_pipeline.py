@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchguard.llm import mixing, near_duplicates, ngram_classifier, packing, rule_forest
 from matchguard.llm.jobs import read
-from matchguard.session import scratch_path
+from matchguard.session import release_finished, scratch_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,4 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        release_finished(spark)
     return docs

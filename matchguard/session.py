@@ -8,6 +8,7 @@ the setting gets a fresh temporary folder, as tests do.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -69,6 +70,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of results that nothing refers to any more.
+
+    Spark does so only after its driver has collected garbage, which a driver with little to
+    do puts off while the executors' disks fill. For jobs of many steps, between these.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at ``path``, on any file system that Spark reads."""
     try:
