@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchguard.llm.words import map_rows, ngrams, text_bytes, word_hashes
-from matchguard.session import work_root
+from matchguard.session import release_finished, work_root
 
 SHINGLE = 5
 LEAST_PERCENT = 75
@@ -221,6 +221,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+        release_finished(links.sparkSession)
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).union(
         edges.select(F.col("b"), F.col("b")).distinct())
 
@@ -281,6 +282,7 @@ def similarity_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             sets = sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
         large = unsettled(large.select("node", "doc_id"), groups)
         members = branches(large, firsts, level)
+        release_finished(docs.sparkSession)
     return links.union(compare_nodes(blocks_of_large(large, linked_groups(links)), sets)).distinct().checkpoint()
 
 
