@@ -78,6 +78,12 @@ def cohort_filter(lookups: DataFrame) -> DataFrame:
     )
 
 
+def player_bans(lookups: DataFrame) -> DataFrame:
+    """(playerId, banned 0 or 1) by each player's latest successful lookup on any platform."""
+    items = profile_items(lookups).select("playerId", "requested_at", "request_id", "pos", "banType")
+    return latest_items(items, ["playerId"]).select("playerId", is_banned().cast("int").alias("banned"))
+
+
 def player_match_edges(latest: DataFrame, keys: Sequence[str] = ("platform", "playerId")) -> DataFrame:
     """Ordered player-match links of each latest item; null ids keep their position number."""
     return (

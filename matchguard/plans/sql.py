@@ -366,5 +366,35 @@ SELECT platform, count(*) AS documents, quantile_cont(lag_hours, 0.5) AS median_
        CAST(count(*) FILTER (WHERE lag_hours >= 240) AS DOUBLE) / count(*) AS late_share
 FROM lag WHERE lag_hours IS NOT NULL AND platform IS NOT NULL GROUP BY platform"""
 
+_BANNED = f"""{PROFILE_ITEMS}, {LATEST_BY_PLAYER}, {PARTICIPANTS},
+banned AS (SELECT playerId FROM latest_player WHERE banType <> 'Innocent')"""
+
+PLAYER_GROUPS_SQL = f"""WITH RECURSIVE {_BANNED},
+often AS (SELECT playerId, count(*) AS n FROM participants GROUP BY playerId),
+links AS (SELECT x.playerId AS a, y.playerId AS b FROM participants x
+          JOIN participants y ON x.match_id = y.match_id AND x.playerId <> y.playerId
+          JOIN often p ON p.playerId = x.playerId JOIN often q ON q.playerId = y.playerId
+          GROUP BY x.playerId, y.playerId HAVING count(*) >= greatest(2, max(p.n) / 2, max(q.n) / 2)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+groups AS (SELECT a AS playerId, min(b) AS group_id FROM reached GROUP BY a)
+SELECT playerId, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
+       count(*) FILTER (WHERE playerId IN (SELECT playerId FROM banned)) OVER (PARTITION BY group_id) AS group_banned
+FROM groups"""
+
+BANNED_PLAYER_EXPOSURE_SQL = f"""WITH {_BANNED},
+dated AS (SELECT strftime(data.attributes.createdAt, '%Y-%m') AS month, p.gameMode, p.match_id, p.playerId,
+                 p.playerId IN (SELECT playerId FROM banned) AS is_banned
+          FROM participants p JOIN first_docs f USING (match_id) JOIN match_docs USING (doc_id)
+          WHERE data.attributes.createdAt IS NOT NULL),
+met AS (SELECT *, bool_or(is_banned) OVER (PARTITION BY match_id) AS spoiled FROM dated)
+SELECT month, gameMode, count(DISTINCT match_id) AS matches,
+       count(DISTINCT match_id) FILTER (WHERE spoiled) AS spoiled_matches,
+       count(DISTINCT playerId) FILTER (WHERE NOT is_banned) AS players,
+       count(DISTINCT playerId) FILTER (WHERE NOT is_banned AND spoiled) AS exposed_players,
+       exposed_players / nullif(players, 0) AS exposed_share
+FROM met GROUP BY month, gameMode"""
+
+SQL_BY_JOB["player_groups"] = PLAYER_GROUPS_SQL
+SQL_BY_JOB["banned_player_exposure"] = BANNED_PLAYER_EXPOSURE_SQL
 SQL_BY_JOB["ban_transitions"] = BAN_TRANSITIONS_SQL
 SQL_BY_JOB["match_landing_lag"] = MATCH_LANDING_LAG_SQL
