@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchguard.llm.words import map_rows, ngrams, text_bytes, word_hashes
+from matchguard.operators.groups import connected_groups
 from matchguard.session import release_finished, work_root
 
 SHINGLE = 5
@@ -196,34 +197,8 @@ def blocks_of_large(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """(doc_id, component) for every linked document; component is the smallest id it reaches.
-
-    Each round links a document's neighbours to the smallest of them, first the larger
-    ones and then the smaller, until every group is a star around its smallest id.
-    """
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        side = both if larger else both.where("b < a")
-        least = side.groupBy("a").agg(F.min("b").alias("least")).select(
-            F.col("a").alias("centre"), F.least("least", "a").alias("least"))
-        near = side.where("b > a") if larger else side
-        moved = near.join(least, near["a"] == least["centre"]).select(
-            F.col("b").alias("u"), F.col("least").alias("v"))
-        if not larger:
-            moved = moved.union(least.select(F.col("centre").alias("u"), F.col("least").alias("v")))
-        return moved.where("u != v").select(F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b")).distinct()
-
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    before = None
-    while True:
-        edges = star(star(edges, True), False).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-        release_finished(links.sparkSession)
-    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).union(
-        edges.select(F.col("b"), F.col("b")).distinct())
+    """(doc_id, component) for every linked document; component is the smallest id it reaches."""
+    return connected_groups(links).toDF("doc_id", "component")
 
 
 def first_meetings(large: DataFrame) -> DataFrame:
