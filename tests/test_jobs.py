@@ -1,11 +1,13 @@
 """End-to-end jobs on the smallest tables: laws that hold whatever the exact values."""
 
+import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchguard.config import SERVING_FEATURES
 from matchguard.operators import evaluation
 from matchguard.plans import collector, models, reports, trainer
 from matchguard.sources import files
@@ -203,3 +205,13 @@ def test_collector_from_ingested_arrivals_matches_parsing(spark, small_dir):
     a = spark.read.parquet(f"{root}/a").select(*cols)
     b = spark.read.parquet(f"{root}/b").select(*cols)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_reports_of_many_players_are_written_by_several_tasks(spark):
+    scored = spark.range(401).select(
+        F.concat(F.lit("p"), "id").alias("playerId"), F.lit("m").alias("match_id"), F.lit("squad").alias("gameMode"),
+        *[F.lit(1.0).alias(f) for f in SERVING_FEATURES], F.lit(0.7).alias("probability"))
+    path = reports.write_player_reports(reports.player_report(scored, "probability"), tempfile.mkdtemp(prefix="reports-"))
+    files_of = [glob.glob(f"{folder}/part-*.csv") for folder in glob.glob(f"{path}/playerId=*")]
+    assert len(files_of) == 401 and all(len(found) == 1 for found in files_of)
+    assert len({os.path.basename(found[0])[:10] for found in files_of}) == 3
