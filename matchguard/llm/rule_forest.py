@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from matchguard.llm.words import ngrams, text_bytes, word_hashes
+from matchguard.operators.ranking import running_totals
+from matchguard.session import work_root
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_capitals", "n_marks")
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 MARKS = b"!?;:=()[]{}@~^_\\/"
+RATES = ("word_length", "symbols", "repeats", "capitals", "marks")
 LATER_BYTES = bytes(range(0x80, 0xC0))  # those of a UTF-8 character after its first
 
 
@@ -60,13 +63,13 @@ def rule_counts(text: str = "text") -> Column:
     return _counts(text_bytes(text))
 
 
-def breaks_base_rules(counts: pd.DataFrame) -> pd.Series:
+def breaks_base_rules(counts: pd.DataFrame | DataFrame) -> pd.Series | Column:
     """Under 50 words, or more than half of them in repeated windows."""
     return (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
 
 
 def rates(counts: np.ndarray) -> np.ndarray:
-    """What the forest splits on: shares that hold for short and long texts alike.
+    """What the forest splits on, as named in ``RATES``: shares that hold for short and long texts alike.
 
     Roots spread out the small shares, between which the rules have to tell.
     """
@@ -139,17 +142,19 @@ def grow_forest(good: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int
     return RuleForest(grown, sample)
 
 
-def calibrated(scores: np.ndarray, good: np.ndarray, keep: float = 0.995) -> float:
-    """The score above which documents go: the best split of the labelled rows that keeps
-    at least the share ``keep`` of the good ones, set midway between neighbours."""
-    if good.all() or not good.any():
-        return float(scores.max() + 0.05) if len(scores) else 1.0
-    cuts = np.unique(scores)
-    kept = np.searchsorted(np.sort(scores[good]), cuts, side="right") / good.sum()
-    gone = 1 - np.searchsorted(np.sort(scores[~good]), cuts, side="right") / (~good).sum()
-    worth = np.where(kept >= keep, gone + kept, -1)
-    best = int(worth.argmax())
-    return float((cuts[best] + cuts[min(best + 1, len(cuts) - 1)]) / 2)
+def calibrated(scored: DataFrame, keep: float = 0.995) -> float:
+    """The score above which documents go: the best split of all ``scored`` rows (score, good)
+    that keeps at least the share ``keep`` of the good ones, set midway between neighbours."""
+    good = F.col("good").cast("bigint")
+    cuts = scored.groupBy("score").agg(F.sum(good).alias("good"), F.sum(1 - good).alias("bad")).checkpoint()
+    total = cuts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.max("score").alias("highest")).first()
+    if not total.good or not total.bad:
+        return total.highest + 0.05 if total.highest is not None else 1.0
+    kept, gone = F.col("cum_good") / total.good, 1 - F.col("cum_bad") / total.bad
+    best = (running_totals(cuts, [], "score", ["good", "bad"]).where(kept >= keep)
+            .orderBy((gone + kept).desc(), "score").first().score)
+    above = cuts.where(F.col("score") > best).agg(F.min("score")).first()[0]
+    return (best + (best if above is None else above)) / 2
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -165,24 +170,49 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return texts.join(F.broadcast(picked), F.col("text_id") == F.col("label_id")).select("label_id", "text", "good")
 
 
-def fit_rule_forest(docs: DataFrame, labels: DataFrame, most: int = 20_000, trees: int = 200,
+def labelled_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """label_id, good and the counts of every labelled document that passes the base rules.
+
+    Texts are counted where they lie; only the numbers meet the labels.
+    """
+    known = labels.where("quality is not null and doc_id is not null").select(
+        F.col("doc_id").alias("label_id"), (F.col("quality") == 1).alias("good"))
+    counted = docs.select(F.col("doc_id").alias("text_id"), rule_counts().alias("c"))
+    work_root(docs.sparkSession)
+    # Without the checkpoint the filter would move below the join and count every text again.
+    found = counted.join(known, F.col("text_id") == F.col("label_id")).select("label_id", "good", "c.*").checkpoint()
+    return found.where(~breaks_base_rules(found))
+
+
+def fit_rule_forest(docs: DataFrame, labels: DataFrame, trees: int = 200, sample: int = 256,
                     keep: float = 0.995) -> RuleForest:
-    """Fit on the counts of at most ``most`` labelled documents (a few numbers each).
+    """Fit on the counts of all labelled documents.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad, null unknown). Without a good
-    labelled document the forest is empty and rejects nothing.
+    ``labels`` has doc_id and quality (1 good, 0 bad, null unknown). The range of the cuts and
+    the score from which documents go follow from every labelled document. Each tree isolates
+    ``sample`` good ones, as the method has it, so no more than all trees' together are
+    gathered. Without a good labelled document the forest is empty and rejects nothing.
     """
-    # Rows that fail the base rules go after the counts are gathered: a filter on counts would
-    # be moved below the join and count every text of the corpus.
-    rows = (labelled_sample(docs, labels, most).select("label_id", "good", rule_counts().alias("c"))
-            .select("label_id", "good", "c.*").toPandas().sort_values(["label_id", *COUNTS]))
-    rows = rows[~breaks_base_rules(rows)]
-    good = rows["good"].to_numpy(dtype=bool)
-    if not good.any():
+    rows = labelled_counts(docs, labels)
+    drawn = (rows.where("good").orderBy(F.xxhash64("label_id"), "label_id", *COUNTS).limit(trees * sample)
+             .toPandas().sort_values(["label_id", *COUNTS]))
+    if drawn.empty:
         return RuleForest([], 0)
-    points = rates(rows[list(COUNTS)].to_numpy())
-    forest = grow_forest(points[good], points.min(axis=0), points.max(axis=0), trees)
-    forest.threshold = calibrated(forest.score(points), good, keep)
+
+    @F.pandas_udf(StructType([StructField(c, DoubleType()) for c in RATES]))
+    def placed(counts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(rates(counts.to_numpy()), columns=list(RATES))
+
+    box = rows.select(placed(F.struct(*COUNTS)).alias("p")).select("p.*").agg(
+        *[f(c) for f in (F.min, F.max) for c in RATES]).first()
+    forest = grow_forest(rates(drawn[list(COUNTS)].to_numpy()), np.array(box[:len(RATES)]), np.array(box[len(RATES):]),
+                         trees, sample)
+
+    @F.pandas_udf(DoubleType())
+    def anomaly(counts: pd.DataFrame) -> pd.Series:
+        return pd.Series(forest.score(rates(counts.to_numpy())))
+
+    forest.threshold = calibrated(rows.select(anomaly(F.struct(*COUNTS)).alias("score"), "good"), keep)
     return forest
 
 

@@ -210,6 +210,30 @@ def test_no_labels_reject_nothing_but_rule_breakers(docs, labelled):
     assert {r[0] for r in docs.select(ngram_classifier.quality_score(weights)).collect()} == {0.5}
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    """Made-up texts, of which only the few that come last by their keys' hash are bad."""
+    from pyspark.sql import functions as F
+
+    ids = spark.range(20_400).toDF("doc_id").orderBy(F.xxhash64("doc_id")).toPandas()["doc_id"]
+    bad = set(ids[-200:].tolist())
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in range(20_400)], "doc_id bigint, quality int")
+    prose = "concat_ws(' ', transform(sequence(1, 60), i -> concat('word', i)))"
+    docs = labels.selectExpr("doc_id", f"if(quality = 1, {prose}, translate({prose}, 'o', '%')) text").repartition(4)
+    judged = rule_forest.judge_documents(docs, rule_forest.fit_rule_forest(docs, labels))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == bad
+
+
+def test_rejecting_score_is_the_best_split_of_all(spark):
+    rng = random.Random(4)
+    scores = [(round(rng.gauss(0.4 if i % 3 else 0.6, 0.08), 3), i % 3 != 0) for i in range(900)]
+    good, poor = ([s for s, g in scores if g == side] for side in (True, False))
+    share = lambda side, cut: sum(s <= cut for s in side) / len(side)
+    cuts = sorted({s for s, _ in scores})
+    best = max((c for c in cuts if share(good, c) >= 0.95), key=lambda c: (1 - share(poor, c) + share(good, c), -c))
+    found = rule_forest.calibrated(spark.createDataFrame(scores, "score double, good boolean").repartition(5), 0.95)
+    assert found == (best + cuts[cuts.index(best) + 1]) / 2
+
+
 def test_license_scan_finds_phrases_and_notices(spark):
     filler = "lorem ipsum dolor " * 40
     texts = [None, "", filler + "Released under the MIT License. " + filler, "CC-BY cc by", "éMIT License",
