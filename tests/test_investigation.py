@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from matchguard.config import SERVING_FEATURES
 from matchguard.operators import companions, explanation, groups, names
@@ -38,6 +39,27 @@ def test_close_names_equal_comparing_all(spark):
     assert got == {(a, b): edits(a, b) for a in asked for b in known if edits(a, b) <= 2}
 
 
+def test_names_around_the_border_of_long_ones_meet(spark):
+    rng = random.Random(5)
+    known = {"".join(rng.choice("abcdefgh") for _ in range(size)) for size in range(21, 29) for _ in range(4)}
+    asked = {}
+    for name in known:
+        for count in range(3):
+            changed = list(name)
+            for at in rng.sample(range(len(name)), count):
+                changed[at] = rng.choice(["", "x", changed[at] + "y"])
+            asked["".join(changed)] = name
+    table = lambda found: spark.createDataFrame([(n,) for n in sorted(found)], "name string")
+    got = {(r.asked, r.known): r.distance for r in names.close_names(table(asked), table(known)).collect()}
+    assert got == {(a, k): edits(a, k) for a in asked for k in known if edits(a, k) <= 2}
+
+
+def test_names_that_only_share_a_half_are_not_compared(spark):
+    known = spark.createDataFrame([(f"Karo{i * 1111}",) for i in range(1, 10)], "name string")
+    keys = known.select(F.explode(names._meeting_keys(F.col("name"), [0])).alias("key"))
+    assert keys.groupBy("key").count().where("count > 1").count() == 0
+
+
 def test_suggestions_prefer_few_edits_then_the_own_platform(spark):
     item = lambda p, name: (p, (name, None), None)
     lookups = spark.createDataFrame([
