@@ -71,6 +71,10 @@ def test_csv_keeps_every_text(spark):
     assert [r.text for r in files.read_csv(spark, path, df.schema, null=r"\N").orderBy("i").collect()] == texts
 
 
+def test_large_fits_use_few_partitions():
+    assert [models.fit_partitions(n) for n in (0, 800_000, 800_001, 8_000_000, 49_000_000)] == [8, 8, 24, 24, 72]
+
+
 def test_fits_do_not_depend_on_input_partitions(spark):
     rows = spark.range(3000).selectExpr("id AS row_id", "id % 7 AS x", "cast(id % 7 > 3 OR id % 11 = 0 AS int) AS banned")
     parts = [[tuple(r) for r in models.fixed_partitions(rows.repartition(n), "row_id").collect()] for n in (3, 8)]
