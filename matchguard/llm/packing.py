@@ -22,6 +22,8 @@ from matchguard.llm.words import MAX_WORDS, WordMemory, map_rows, text_bytes
 CAPACITY = 4096
 END_OF_TEXT = 1
 OPEN_SEQUENCES = 1024
+#: Tasks that pack, for each core: enough to share the work evenly, as each leaves some sequences partly filled.
+TASKS_PER_CORE = 4
 
 _memories: dict[str, WordMemory] = {}
 
@@ -112,11 +114,13 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY, most_open: int =
     ``pieces`` has doc_id, piece and a length from 1 to ``capacity``; further columns are
     carried along, and columns named like the two added ones are replaced. Pieces are
     dealt out and ordered by a hash of their key, so any one source or length is spread
-    evenly and a task that runs again packs its pieces as before.
+    evenly and a task that runs again packs its pieces as before. A task packs several small
+    partitions one after another into the same open sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     order = F.xxhash64("doc_id", "piece")
     dealt = pieces.repartition(order).sortWithinPartitions(order, *[c for c, t in pieces.dtypes if t != "void"])
+    dealt = dealt.coalesce(TASKS_PER_CORE * pieces.sparkSession.sparkContext.defaultParallelism)
     schema = ", ".join(f"`{n}` {t}" for n, t in dealt.dtypes) + ", sequence_id bigint, offset bigint"
     at = dealt.columns.index("length")
 

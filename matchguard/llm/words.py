@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: from task to task, so only those whose words are costly to work out should hold more.
 MAX_WORDS = 100_000
 
+#: Rows of a batch that are Python objects at the same time.
+ROWS_AT_ONCE = 500
+
 #: Odd multipliers that tell the places of an n-gram's words apart.
 PLACES = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 
@@ -93,7 +96,8 @@ def map_rows(df: DataFrame, columns: dict, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def given() -> Iterator[tuple]:
             for batch in batches:
-                yield from zip(*(c.to_pylist() for c in batch.columns))
+                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    yield from zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns))
 
         held, size = [], 0
         for row in rows(given()):

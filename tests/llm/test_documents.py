@@ -141,6 +141,20 @@ def test_packing_round_trip(docs, rows, nothing):
     assert packing.pack_best_fit(packing.token_pieces(nothing, path)).count() == 0
 
 
+def test_many_small_partitions_leave_few_open_sequences(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(before, ("400", "false")):
+            spark.conf.set(k, v)
+        pieces = spark.range(4000).selectExpr("id doc_id", "0 piece", "1000L length")
+        placed = packing.pack_best_fit(pieces).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({(r.sequence_id, r.offset) for r in placed}) == 4000
+    assert len({r.sequence_id for r in placed}) <= 1000 + packing.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_open_sequences_close_the_fullest_first():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
